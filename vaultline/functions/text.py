@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field is a run of characters that are neither ';' nor '\', or a backslash
-# escape of any character (a lone trailing backslash is kept as text).
-_FIELD_PATTERN = r"(?:^|;)((?:[^;\\]|\\.|\\$)*)"
+# Every field follows a ';' (one is put in front of the line): a run of
+# characters that are neither ';' nor '\', or a backslash escape of any
+# character (a lone trailing backslash is kept as text).
+_FIELD_PATTERN = r";((?:[^;\\]|\\.|\\$)*)"
 
 
 def blank_to_null(c: Column) -> Column:
@@ -33,9 +34,7 @@ def split_escaped(line: Column) -> Column:
     exactly '\\N' becomes NULL.  Blanks are kept.  An empty line gives one
     empty field.
     """
-    raw = F.when(line == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
-    )
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda x: F.when(x == F.lit("\\N"), F.lit(None).cast("string")).otherwise(

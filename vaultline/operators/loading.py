@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.keys import key_text
 from vaultline.functions.lineage import business_date, delivery_ldts
 from vaultline.functions.text import blank_to_null, strict_date, to_decimal
 
@@ -74,18 +73,16 @@ class FeedSpec:
 def landed_rows(landed: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw rows of a landed table in the common shape.
 
-    Columns: the feed fields as text, ``file_name``, ``row_number``,
-    ``raw_data`` (the landed row as JSON text) and ``field_count_ok``.
-    Rows landed twice (equal ``file_name`` and ``row_number``) count once.
+    Columns: the feed fields as text, ``file_name``, ``row_number`` and
+    ``field_count_ok``; :func:`typed_load` renders the landed row as JSON text
+    (``raw_data``).
+    Rows landed twice (equal ``file_name`` and ``row_number``) are removed
+    by :func:`typed_load`.
     """
-    rows = landed
-    if spec.may_repeat:
-        rows = rows.dropDuplicates(["file_name", "row_number"])
-    return rows.select(
+    return landed.select(
         *[F.col(n).cast("string").alias(n) for n in spec.names],
         "file_name",
         F.col("row_number").cast("long").alias("row_number"),
-        F.to_json(F.struct(*[F.col(n) for n in spec.names])).alias("raw_data"),
         F.lit(True).alias("field_count_ok"),
     )
 
@@ -120,11 +117,26 @@ def typed_load(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     * the duplicate check passes only the lowest ``(rsrc, row_number)`` among
       rows of equal ``ldts`` and duplicate key, NULL equal to NULL.
 
-    The duplicate check is an aggregate of the first row per group joined
-    back on an exact text encoding of the group, so a hot key is combined
-    map-side and split by the adaptive skew-join instead of landing in one
-    window task.
+    Copies of a landed row (equal ``file_name`` and ``row_number``) are equal
+    in every column, so they share a duplicate group and sit next to each
+    other in its ``(rsrc, row_number)`` order: one window over the group both
+    drops the copies and ranks the rows, in a single shuffle.  A group is one
+    delivery's rows of one key; window buffers spill, so a very hot key is
+    slow but not fatal.
     """
+    # Only the window's keys are computed before its shuffle; typing and the
+    # raw-row text run after it, spread over the shuffle partitions.
+    dup_parts = {f"_d{i}": blank_to_null(F.col(k)) for i, k in enumerate(spec.dup_key)}
+    keyed = raw.select("*", delivery_ldts(F.col("file_name")).alias("ldts"), *[c.alias(n) for n, c in dup_parts.items()])
+    w = Window.partitionBy("ldts", *dup_parts).orderBy("file_name", "row_number")
+    ranked = keyed.withColumns({
+        "_rank": F.dense_rank().over(w),
+        "_prev": F.lag(F.struct("file_name", "row_number")).over(w),
+    }).filter(
+        F.col("_prev").isNull()
+        | (F.col("_prev.file_name") != F.col("file_name"))
+        | (F.col("_prev.row_number") != F.col("row_number"))
+    )
     text = {f.name: blank_to_null(F.col(f.name)) for f in spec.fields}
     typed_cols = [f.typed(text[f.name]).alias(f.name) for f in spec.fields]
     type_failures = [
@@ -133,28 +145,24 @@ def typed_load(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         if f.kind != "text"
     ]
     failed_types = F.array_compact(F.array(*type_failures)) if type_failures else F.array().cast("array<string>")
-    staged = raw.select(
+    checked = ranked.select(
         *typed_cols,
-        delivery_ldts(F.col("file_name")).alias("ldts"),
+        "ldts",
         business_date(F.col("file_name")).alias("edts_in"),
         F.col("file_name").alias("rsrc"),
         "row_number",
-        "raw_data",
+        F.col("raw_data") if "raw_data" in raw.columns else F.to_json(F.struct(*spec.names)).alias("raw_data"),
         F.when(F.col("field_count_ok"), failed_types)
         .otherwise(F.array(F.lit("field_count")))
         .alias("_type_failures"),
-        F.col("field_count_ok"),
+        "_rank",
     )
-    staged = staged.withColumn("_dup_group", key_text(F.col("ldts"), *[F.col(k) for k in spec.dup_key]))
-    firsts = staged.groupBy("_dup_group").agg(F.min(F.struct("rsrc", "row_number")).alias("_first"))
-    checked = staged.join(firsts, "_dup_group")
-    dub_ok = (F.col("_first.rsrc") == F.col("rsrc")) & (F.col("_first.row_number") == F.col("row_number"))
     key_ok = F.lit(True)
     for k in spec.key:
         key_ok = key_ok & F.col(k).isNotNull()
-    type_ok = F.size("_type_failures") == 0
     checked = checked.withColumns(
-        {"is_dub_check_ok": dub_ok, "is_key_check_ok": key_ok, "_type_ok": type_ok}
+        {"is_dub_check_ok": F.col("_rank") == 1, "is_key_check_ok": key_ok,
+         "_type_ok": F.size("_type_failures") == 0}
     )
     msgs = F.array_compact(
         F.array(

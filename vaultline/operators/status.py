@@ -14,7 +14,6 @@ keys x deliveries.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,58 +144,94 @@ def effectivity_full(pair_status: DataFrame, pair_key: str, driver_cols: list[st
     )
 
 
+_INTERVAL = "struct<partner:string,ldts:timestamp_ntz,ledts:timestamp_ntz,rsrc:string>"
+
+
+def _close_before(out, t):
+    """Close every interval still open that started before ``t``, 1 microsecond before ``t``."""
+    return F.transform(
+        out,
+        lambda iv: F.when(
+            iv["ledts"].isNull() & (iv["ldts"] < t),
+            F.struct(
+                iv["partner"].alias("partner"),
+                iv["ldts"].alias("ldts"),
+                (t - F.expr("INTERVAL '0.000001' SECOND")).alias("ledts"),
+                iv["rsrc"].alias("rsrc"),
+            ),
+        ).otherwise(iv),
+    )
+
+
+def _step(acc, x):
+    """Fold one sighting (sorted by time) into the driving key's state.
+
+    State: the time being read (``cur_t``), the partners open before it
+    (``open_prev``), the partners newly opened at it (``new_cur``) and the
+    intervals so far (``out``).  Crossing to a later time with new openings
+    closes the older intervals and makes the new partners the open set.
+    """
+    boundary = acc["cur_t"].isNull() | (x["ldts"] != acc["cur_t"])
+    switch = boundary & (F.size(acc["new_cur"]) > 0)
+    out = F.when(switch, _close_before(acc["out"], acc["cur_t"])).otherwise(acc["out"])
+    open_prev = F.when(switch, acc["new_cur"]).otherwise(acc["open_prev"])
+    new_cur = F.when(boundary, F.array().cast("array<string>")).otherwise(acc["new_cur"])
+    is_new = ~F.array_contains(open_prev, x["partner"]) & ~F.array_contains(new_cur, x["partner"])
+    opened = F.struct(
+        x["partner"].alias("partner"), x["ldts"].alias("ldts"),
+        F.lit(None).cast("timestamp_ntz").alias("ledts"), x["rsrc"].alias("rsrc"),
+    )
+    return F.struct(
+        x["ldts"].alias("cur_t"),
+        open_prev.alias("open_prev"),
+        F.when(is_new, F.concat(new_cur, F.array(x["partner"]))).otherwise(new_cur).alias("new_cur"),
+        F.when(is_new, F.concat(out, F.array(opened))).otherwise(out).alias("out"),
+    )
+
+
+def _finish(acc):
+    return F.when(F.size(acc["new_cur"]) > 0, _close_before(acc["out"], acc["cur_t"])).otherwise(acc["out"])
+
+
 def effectivity_delta(sightings: DataFrame, driver: str, partner: str) -> DataFrame:
     """Validity intervals of a relationship seen in a delta feed.
 
     A sighting opens an interval unless one for the pair is open; an interval
     ends 1 microsecond before the first strictly later opening of the same
-    driving key with another partner; absence never ends it.  The rule is
-    sequential per driving key, so it runs as a grouped pandas function over
-    the driving key's distinct ``(ldts, partner)`` sightings, which are
-    reduced with a map-side distinct first: a group holds at most
-    deliveries x partners rows whatever the raw volume.
+    driving key with another partner; absence never ends it.  Whether a
+    sighting opens depends on earlier openings, so the rule is a fold over
+    the driving key's sightings in time order.  It runs JVM-side as an
+    ``aggregate`` over the key's distinct ``(ldts, partner)`` sightings,
+    which a map-side distinct reduces first: a group holds at most
+    deliveries x partners entries whatever the raw volume.
     """
-    def delta_intervals(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Sequential interval rule for one driving key (sightings sorted by time)."""
-        out = []
-        open_now: dict = {}  # partner text -> index into out
-        pdf = pdf.sort_values(["ldts", "partner", "rsrc"], kind="mergesort")
-        for t, grp in pdf.groupby("ldts", sort=True):
-            seen = list(dict.fromkeys(grp["partner"].tolist()))
-            rsrc_of = dict(zip(grp["partner"], grp["rsrc"]))
-            new = [p for p in seen if p not in open_now]
-            if new:
-                for p, i in open_now.items():
-                    out[i]["ledts"] = t - pd.Timedelta(microseconds=1)
-                open_now = {}
-                for p in new:
-                    out.append({"partner": p, "ldts": t, "ledts": pd.NaT, "rsrc": rsrc_of[p]})
-                    open_now[p] = len(out) - 1
-        res = pd.DataFrame(out, columns=["partner", "ldts", "ledts", "rsrc"])
-        res.insert(0, "driver", pdf["driver"].iloc[0])
-        return res
-
+    none = "\u0000"  # stands for the unknown partner inside arrays
     base = (
         sightings.select(
             F.col(driver).alias("driver"),
-            F.coalesce(F.col(partner), F.lit("\u0000")).alias("partner"),
+            F.coalesce(F.col(partner), F.lit(none)).alias("partner"),
             "ldts",
             "rsrc",
             F.col("row_number").cast("long").alias("row_number"),
         )
         .groupBy("driver", "partner", "ldts")
         .agg(F.min(F.struct("row_number", "rsrc")).alias("f"))
-        .select("driver", "partner", "ldts", F.col("f.rsrc").alias("rsrc"))
+        .select("driver", F.struct("ldts", "partner", F.col("f.rsrc").alias("rsrc")).alias("s"))
     )
-    res = base.groupBy("driver").applyInPandas(
-        delta_intervals, "driver string, partner string, ldts timestamp_ntz, ledts timestamp_ntz, rsrc string"
+    init = F.struct(
+        F.lit(None).cast("timestamp_ntz").alias("cur_t"),
+        F.array().cast("array<string>").alias("open_prev"),
+        F.array().cast("array<string>").alias("new_cur"),
+        F.array().cast(f"array<{_INTERVAL}>").alias("out"),
     )
-    return res.select(
+    folded = base.groupBy("driver").agg(F.array_sort(F.collect_list("s")).alias("seq")).select(
+        "driver", F.explode(F.aggregate("seq", init, _step, _finish)).alias("iv")
+    )
+    return folded.select(
         F.col("driver").alias(driver),
-        F.when(F.col("partner") != "\u0000", F.col("partner")).alias(partner),
-        "ldts",
-        F.coalesce("ledts", end_of_time()).alias("ledts"),
-        F.col("ledts").isNull().alias("is_current"),
-        "rsrc",
+        F.when(F.col("iv.partner") != F.lit(none), F.col("iv.partner")).alias(partner),
+        F.col("iv.ldts").alias("ldts"),
+        F.coalesce(F.col("iv.ledts"), end_of_time()).alias("ledts"),
+        F.col("iv.ledts").isNull().alias("is_current"),
+        F.col("iv.rsrc").alias("rsrc"),
     )
-

@@ -219,7 +219,9 @@ def satellite(
     first being the grouping key), ``ldts``, ``rsrc``, ``row_number`` and the
     payload.  Within one ``ldts`` the lowest row number counts.  The key's
     latest stored row seeds the comparison, so A, B, A stores three rows and
-    A, A, A one, whether loaded together or one delivery at a time.
+    A, A, A one, whether loaded together or one delivery at a time.  Rows at
+    or before the key's latest stored ``ldts`` were seen already and are
+    skipped, so a replayed increment adds nothing.
     """
     gk = key_cols[0]
     given = hd in stage.columns
@@ -231,19 +233,15 @@ def satellite(
     )
     if not given:
         per_delivery = per_delivery.withColumn(hd, hash_diff(*payload))
-    per_delivery = per_delivery.withColumn("_seed", F.lit(False))
-    if existing is not None:
-        w_last = existing.groupBy(gk).agg(F.max_by(F.struct(hd, "ldts"), "ldts").alias("l"))
-        seed = (
-            w_last.join(per_delivery.select(gk).distinct(), gk, "left_semi")
-            .select(gk, F.col("l.ldts").alias("ldts"), F.col(f"l.{hd}").alias(hd))
-        )
-        per_delivery = per_delivery.unionByName(seed.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
     w = Window.partitionBy(gk).orderBy("ldts")
     prev = F.lag(hd).over(w)
-    changed = per_delivery.withColumn("_prev", prev).filter(
-        ~F.col("_seed") & (F.col("_prev").isNull() | (F.col("_prev") != F.col(hd)))
-    )
+    if existing is not None:
+        last = existing.groupBy(gk).agg(F.max_by(F.struct(hd, "ldts"), "ldts").alias("_l")).select(
+            gk, F.col("_l.ldts").alias("_seed_ldts"), F.col(f"_l.{hd}").alias("_seed_hd"))
+        per_delivery = per_delivery.join(last, gk, "left").filter(
+            F.col("_seed_ldts").isNull() | (F.col("ldts") > F.col("_seed_ldts")))
+        prev = F.coalesce(prev, F.col("_seed_hd"))
+    changed = per_delivery.withColumn("_prev", prev).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(hd)))
     return changed.select(*key_cols, "ldts", "rsrc", hd, *payload)
 
 
