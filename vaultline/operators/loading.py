@@ -74,8 +74,8 @@ def landed_rows(landed: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw rows of a landed table in the common shape.
 
     Columns: the feed fields as text, ``file_name``, ``row_number`` and
-    ``field_count_ok``; :func:`typed_load` renders the landed row as JSON text
-    (``raw_data``).
+    ``field_count_ok``; :func:`typed_load` renders the landed row as its
+    delivery line (``raw_data``).
     Rows landed twice (equal ``file_name`` and ``row_number``) are removed
     by :func:`typed_load`.
     """
@@ -104,6 +104,15 @@ def line_rows(scanned: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def delivered_line(names) -> Column:
+    """The landed row as its delivery line: fields re-escaped and joined by ';', NULL as '\\N'."""
+    parts = [
+        F.coalesce(F.replace(F.replace(F.col(n), F.lit("\\"), F.lit("\\\\")), F.lit(";"), F.lit("\\;")), F.lit("\\N"))
+        for n in names
+    ]
+    return F.concat_ws(";", *parts)
+
+
 def _message(check: str, names) -> str:
     return '{"' + check + '": "' + ", ".join(names) + '"}'
 
@@ -145,23 +154,25 @@ def typed_load(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         if f.kind != "text"
     ]
     failed_types = F.array_compact(F.array(*type_failures)) if type_failures else F.array().cast("array<string>")
+    # the key check reads the delivered text: an unparsable key part is a type error, not a missing key
+    key_ok = F.lit(True)
+    for k in spec.key:
+        key_ok = key_ok & text[k].isNotNull()
     checked = ranked.select(
         *typed_cols,
         "ldts",
         business_date(F.col("file_name")).alias("edts_in"),
         F.col("file_name").alias("rsrc"),
         "row_number",
-        F.col("raw_data") if "raw_data" in raw.columns else F.to_json(F.struct(*spec.names)).alias("raw_data"),
+        F.col("raw_data") if "raw_data" in raw.columns else delivered_line(spec.names).alias("raw_data"),
         F.when(F.col("field_count_ok"), failed_types)
         .otherwise(F.array(F.lit("field_count")))
         .alias("_type_failures"),
         "_rank",
+        key_ok.alias("_key_ok"),
     )
-    key_ok = F.lit(True)
-    for k in spec.key:
-        key_ok = key_ok & F.col(k).isNotNull()
     checked = checked.withColumns(
-        {"is_dub_check_ok": F.col("_rank") == 1, "is_key_check_ok": key_ok,
+        {"is_dub_check_ok": F.col("_rank") == 1, "is_key_check_ok": F.col("_key_ok"),
          "_type_ok": F.size("_type_failures") == 0}
     )
     msgs = F.array_compact(
