@@ -31,17 +31,22 @@ def _rows(records, columns):
     return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=repr)
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(small_dir):
+def duck(folder):
     con = duckdb.connect()
     for t in LANDED:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(small_dir, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
 
 @pytest.mark.parametrize("job", sorted(SQL))
-def test_job_matches_reference_sql(spark, duck, small_dir, job):
-    df = getattr(jobs, job)(spark, small_dir)
+def test_job_matches_reference_sql(spark, duck, folder, job):
+    df = getattr(jobs, job)(spark, folder)
     columns = df.columns
     expected_rel = duck.execute(SQL[job])
     exp_cols = [d[0] for d in expected_rel.description]
