@@ -11,7 +11,9 @@ recomputed only for new snapshots and the days loaded in this run.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,7 @@ class RunSettings:
     fiscal_end: dt.date = dt.date(2023, 12, 31)
     now: dt.datetime | None = None
     time_of_day: str = "23:59:59"
+    parallel_jobs: int = 8  # independent table loads submitted to Spark at the same time
 
 
 _MARK_SCHEMA = "object_name string, hwm_ldts timestamp_ntz, load_date timestamp_ntz"
@@ -126,30 +129,36 @@ class Warehouse:
         return {t: (before.get(t), after.get(t)) for t in after}
 
     def load_stage(self, marks: dict, upto, now, feeds=FEEDS) -> None:
-        """Append each feed's new deliveries, then move the feeds' marks (after all writes)."""
-        fresh_all = None
-        for spec in feeds:
-            mark = marks.get(spec.table_name)
-            raw = self.raw_rows(spec)
-            ld = delivery_ldts(F.col("file_name"))
-            if mark is not None:
-                self._report_late(spec, raw, mark, now)
-                raw = raw.filter(ld > F.lit(mark))
-            if upto is not None:
-                raw = raw.filter(ld <= F.lit(upto))
-            self.store.append(spec.table_name, typed_load(raw, spec))
-            fresh = self.store.read(spec.table_name)
-            if mark is not None:
-                fresh = fresh.filter(F.col("ldts") > F.lit(mark))
-            fresh = fresh.agg(F.max("ldts").alias("hwm_ldts")).select(
-                F.lit(spec.table_name).alias("object_name"), "hwm_ldts"
-            )
-            fresh_all = fresh if fresh_all is None else fresh_all.unionByName(fresh)
+        """Append each feed's new deliveries (feeds load concurrently), then move the marks after all writes."""
+        results = []
+
+        def load_feed(spec):
+            results.append(self._load_feed(spec, marks.get(spec.table_name), upto, now))
+
+        self._run_all([(load_feed, spec) for spec in feeds])
+        fresh_all = reduce(lambda a, b: a.unionByName(b), results)
         marks_rows = fresh_all.filter(F.col("hwm_ldts").isNotNull()).withColumn(
             "load_date", F.lit(now).cast("timestamp_ntz")
         )
         self.store.append("meta_hwm", marks_rows.coalesce(1))
 
+    def _load_feed(self, spec, mark, upto, now) -> DataFrame:
+        """Append one feed's deliveries newer than its mark; returns its new mark as a one-row frame."""
+        raw = self.raw_rows(spec)
+        ld = delivery_ldts(F.col("file_name"))
+        if mark is not None:
+            self._report_late(spec, raw, mark, now)
+            raw = raw.filter(ld > F.lit(mark))
+        if upto is not None:
+            raw = raw.filter(ld <= F.lit(upto))
+        self.store.append(spec.table_name, typed_load(raw, spec))
+        fresh = self.store.read(spec.table_name)
+        if mark is not None:
+            fresh = fresh.filter(F.col("ldts") > F.lit(mark))
+        return fresh.agg(F.max("ldts").alias("hwm_ldts")).select(
+            F.lit(spec.table_name).alias("object_name"), "hwm_ldts"
+        )
+
     def _report_late(self, spec, raw: DataFrame, mark, now) -> None:
         """Record deliveries at or below the mark that were never loaded."""
         ld = delivery_ldts(F.col("file_name"))
@@ -189,178 +198,193 @@ class Warehouse:
         self.store.append(name, rows)
 
     def vault_stage(self, hwm: dict) -> None:
-        vm = self.vault_marks()
+        """Bring every vault table up to date; tables are independent and load concurrently."""
+        self._vm = self.vault_marks()
+        self._hwm = hwm
         self._pending_marks = []
-        def inc(obj, t, ok=True):
-            return self._increment(obj, t, vm, ok)
-
         have = self.store.exists
-
-        ex = self.store.read_or_none
-
-        # quarantine and error vault
-        for system in SYSTEMS:
-            name = f"quarantine_{system}"
-            tables = [f.table_name for f in FEEDS if f.system == system and have(f.table_name)]
-            if not tables:
-                continue
-            rej = None
-            for t in tables:
-                q = quarantine(inc(name, t, False), system)
-                rej = q if rej is None else rej.unionByName(q)
-            self._append(name, rej)
-            self._done(name, tables, hwm)
-        self._error_vault(inc, hwm, have)
-
-        for name, h in M.HUBS.items():
-            srcs = [KeySource(inc(name, t), {"k": cols}) for t, cols in h.sources if have(t)]
-            if not srcs:
-                continue
-            self._append(name, hub(srcs, h.hk, h.bk, ex(name)))
-            self._done(name, [t for t, _ in h.sources if have(t)], hwm)
-
-        for name, ln in M.LINKS.items():
-            srcs = [KeySource(inc(name, t), keys) for t, keys in ln.sources if have(t)]
-            if not srcs:
-                continue
-            self._append(name, link(srcs, list(ln.roles), ln.hk, ln.required, ex(name)))
-            self._done(name, [t for t, _ in ln.sources if have(t)], hwm)
-
-        ev = M.DELIVERY_EVENT
-        name = "delivery_event_link"
-        if have(ev["source"]):
-            self._event_link(name, ev, inc, ex, hwm)
-        self._single_source_objects(inc, ex, hwm, have)
+        tasks = [(self._quarantine, s) for s in SYSTEMS] + [(self._error_vault, None)]
+        tasks += [(self._hub, (n, h)) for n, h in M.HUBS.items() if any(have(t) for t, _ in h.sources)]
+        tasks += [(self._link, (n, ln)) for n, ln in M.LINKS.items() if any(have(t) for t, _ in ln.sources)]
+        if have(M.DELIVERY_EVENT["source"]):
+            tasks.append((self._event_link, ("delivery_event_link", M.DELIVERY_EVENT)))
+        tasks += [(self._ref_hub, (n, d)) for n, d in M.REF_HUBS.items() if have(d[0])]
+        tasks += [(self._satellite, (n, d)) for n, d in M.SATELLITES.items() if have(d.source)]
+        tasks += [(self._ma_satellite, (n, d)) for n, d in M.MA_SATELLITES.items() if have(d.source)]
+        tasks += [(self._ref_satellite, (n, d)) for n, d in M.REF_SATS.items() if have(d[0])]
+        tasks += [(self._status_full, (n, d)) for n, d in M.STATUS_FULL.items() if have(d[0])]
+        tasks += [(self._link_status_full, (n, d)) for n, d in M.LINK_STATUS_FULL.items() if have(d.source)]
+        tasks += [(self._ref_status_full, (n, d)) for n, d in M.REF_STATUS_FULL.items() if have(d[0])]
+        tasks += [(self._status_partial, (n, d)) for n, d in M.STATUS_PARTIAL.items() if have(d[0])]
+        tasks += [(self._tracking, (n, d)) for n, d in M.TRACKING.items() if have(d[0])]
+        tasks += [(self._link_tracking, (n, d)) for n, d in M.LINK_TRACKING.items() if have(d.source)]
+        tasks += [(self._effectivity_full, (n, d)) for n, d in M.EFFECTIVITY_FULL.items() if have(d.source)]
+        tasks += [(self._effectivity_delta, (n, d)) for n, d in M.EFFECTIVITY_DELTA.items() if have(d.source)]
+        self._run_all(tasks)
         self._write_marks()
 
-    def _event_link(self, name, ev, inc, ex, hwm) -> None:
-        rows = nh_link(KeySource(inc(name, ev["source"]), ev["keys"]), list(ev["roles"]), ev["hk"],
-                       list(ev["payload"]), ex(name))
+    def _run_all(self, tasks) -> None:
+        """Run independent table loads as concurrent Spark jobs; the first failure is raised."""
+        workers = max(1, self.settings.parallel_jobs)
+        if workers == 1:
+            for fn, arg in tasks:
+                fn(arg)
+            return
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = [pool.submit(fn, arg) for fn, arg in tasks]
+            for f in futures:
+                f.result()
+
+    def _inc(self, obj: str, table: str, accepted_only: bool = True) -> DataFrame:
+        return self._increment(obj, table, self._vm, accepted_only)
+
+    def _ex(self, name: str) -> DataFrame | None:
+        return self.store.read_or_none(name)
+
+    def _quarantine(self, system: str) -> None:
+        name = f"quarantine_{system}"
+        tables = [f.table_name for f in FEEDS if f.system == system and self.store.exists(f.table_name)]
+        if not tables:
+            return
+        frames = [quarantine(self._inc(name, t, False), system) for t in tables]
+        self._append(name, reduce(lambda a, b: a.unionByName(b), frames))
+        self._done(name, tables, self._hwm)
+
+    def _hub(self, item) -> None:
+        name, h = item
+        sources = [(t, cols) for t, cols in h.sources if self.store.exists(t)]
+        srcs = [KeySource(self._inc(name, t), {"k": cols}) for t, cols in sources]
+        self._append(name, hub(srcs, h.hk, h.bk, self._ex(name)))
+        self._done(name, [t for t, _ in sources], self._hwm)
+
+    def _link(self, item) -> None:
+        name, ln = item
+        sources = [(t, keys) for t, keys in ln.sources if self.store.exists(t)]
+        srcs = [KeySource(self._inc(name, t), keys) for t, keys in sources]
+        self._append(name, link(srcs, list(ln.roles), ln.hk, ln.required, self._ex(name)))
+        self._done(name, [t for t, _ in sources], self._hwm)
+
+    def _event_link(self, item) -> None:
+        name, ev = item
+        rows = nh_link(KeySource(self._inc(name, ev["source"]), ev["keys"]), list(ev["roles"]), ev["hk"],
+                       list(ev["payload"]), self._ex(name))
         rows = rows.select(
             "hk_delivery_l", "hk_order_h", "hk_position_h", "hk_deliveryadress_h", "hk_deliveryservice_h",
             "deliveryadress_bk", "deliveryservice_bk", "order_bk", "position_bk", "lieferdatum", "ldts", "rsrc",
         )
         self._append(name, rows)
-        self._done(name, [ev["source"]], hwm)
-
-    def _single_source_objects(self, inc, ex, hwm, have) -> None:
-        for name, (t, key, nk) in M.REF_HUBS.items():
-            if not have(t):
-                continue
-            self._append(name, ref_hub(inc(name, t), key, nk, ex(name)))
-            self._done(name, [t], hwm)
-
-        for name, s in M.SATELLITES.items():
-            if not have(s.source):
-                continue
-            h = M.HUBS[s.hub]
-            stage = self.hub_stage(inc(name, s.source), s.key, h.hk, h.bk)
-            self._append(name, satellite(stage, [h.hk, h.bk], s.hd, list(s.payload), ex(name)))
-            self._done(name, [s.source], hwm)
-
-        for name, s in M.MA_SATELLITES.items():
-            if not have(s.source):
-                continue
-            h = M.HUBS[s.hub]
-            stage = self.hub_stage(inc(name, s.source), s.key, h.hk, h.bk)
-            self._append(name, ma_satellite(stage, [h.hk, h.bk], s.hd, list(s.payload), ex(name)))
-            self._done(name, [s.source], hwm)
-
-        for name, (t, key, nk, hd, payload) in M.REF_SATS.items():
-            if not have(t):
-                continue
-            stage = self.ref_stage(inc(name, t), key, nk)
-            self._append(name, satellite(stage, [nk], hd, list(payload), ex(name)))
-            self._done(name, [t], hwm)
+        self._done(name, [ev["source"]], self._hwm)
+
+    def _ref_hub(self, item) -> None:
+        name, (t, key, nk) = item
+        self._append(name, ref_hub(self._inc(name, t), key, nk, self._ex(name)))
+        self._done(name, [t], self._hwm)
+
+    def _satellite(self, item) -> None:
+        name, s = item
+        h = M.HUBS[s.hub]
+        stage = self.hub_stage(self._inc(name, s.source), s.key, h.hk, h.bk)
+        self._append(name, satellite(stage, [h.hk, h.bk], s.hd, list(s.payload), self._ex(name)))
+        self._done(name, [s.source], self._hwm)
+
+    def _ma_satellite(self, item) -> None:
+        name, s = item
+        h = M.HUBS[s.hub]
+        stage = self.hub_stage(self._inc(name, s.source), s.key, h.hk, h.bk)
+        self._append(name, ma_satellite(stage, [h.hk, h.bk], s.hd, list(s.payload), self._ex(name)))
+        self._done(name, [s.source], self._hwm)
+
+    def _ref_satellite(self, item) -> None:
+        name, (t, key, nk, hd, payload) = item
+        stage = self.ref_stage(self._inc(name, t), key, nk)
+        self._append(name, satellite(stage, [nk], hd, list(payload), self._ex(name)))
+        self._done(name, [t], self._hwm)
+
+    def _status_full(self, item) -> None:
+        name, (t, hname, key) = item
+        h = M.HUBS[hname]
+        present = self.hub_stage(self._inc(name, t), key, h.hk, h.bk)
+        deliveries = self._inc(name, t, False).select("ldts", "rsrc")
+        rows = status_full(present, deliveries, [h.hk, h.bk], self._ex(name)).select(h.hk, h.bk, "ldts", "rsrc", "cdc")
+        self._append(name, rows)
+        self._done(name, [t], self._hwm)
 
-        for name, (t, hname, key) in M.STATUS_FULL.items():
-            if not have(t):
-                continue
-            h = M.HUBS[hname]
-            present = self.hub_stage(inc(name, t), key, h.hk, h.bk)
-            deliveries = inc(name, t, False).select("ldts", "rsrc")
-            rows = status_full(present, deliveries, [h.hk, h.bk], ex(name)).select(h.hk, h.bk, "ldts", "rsrc", "cdc")
-            self._append(name, rows)
-            self._done(name, [t], hwm)
-
-        for name, p in M.LINK_STATUS_FULL.items():
-            if not have(p.source):
-                continue
-            present = self.pair_stage(inc(name, p.source), p)
-            ln = M.LINKS[p.link]
-            deliveries = inc(name, p.source, False).select("ldts", "rsrc")
-            bks = [r.bk for r in ln.roles]
-            rows = status_full(present, deliveries, [ln.hk, *bks], ex(name)).select(ln.hk, *bks, "ldts", "rsrc", "cdc")
-            self._append(name, rows)
-            self._done(name, [p.source], hwm)
-
-        for name, (t, key, nk) in M.REF_STATUS_FULL.items():
-            if not have(t):
-                continue
-            present = self.ref_stage(inc(name, t), key, nk)
-            deliveries = inc(name, t, False).select("ldts", "rsrc")
-            self._append(name, status_full(present, deliveries, [nk], ex(name)).select(nk, "ldts", "rsrc", "cdc"))
-            self._done(name, [t], hwm)
+    def _link_status_full(self, item) -> None:
+        name, p = item
+        ln = M.LINKS[p.link]
+        present = self.pair_stage(self._inc(name, p.source), p)
+        deliveries = self._inc(name, p.source, False).select("ldts", "rsrc")
+        bks = [r.bk for r in ln.roles]
+        rows = status_full(present, deliveries, [ln.hk, *bks], self._ex(name)).select(ln.hk, *bks, "ldts", "rsrc", "cdc")
+        self._append(name, rows)
+        self._done(name, [p.source], self._hwm)
+
+    def _ref_status_full(self, item) -> None:
+        name, (t, key, nk) = item
+        present = self.ref_stage(self._inc(name, t), key, nk)
+        deliveries = self._inc(name, t, False).select("ldts", "rsrc")
+        self._append(name, status_full(present, deliveries, [nk], self._ex(name)).select(nk, "ldts", "rsrc", "cdc"))
+        self._done(name, [t], self._hwm)
+
+    def _status_partial(self, item) -> None:
+        name, (t, hname, key) = item
+        h = M.HUBS[hname]
+        present = self.hub_stage(self._inc(name, t), key, h.hk, h.bk)
+        rows = status_partial(present, [h.hk, h.bk], self._ex(name)).select(h.hk, h.bk, "ldts", "rsrc", "cdc")
+        self._append(name, rows)
+        self._done(name, [t], self._hwm)
 
-        for name, (t, hname, key) in M.STATUS_PARTIAL.items():
-            if not have(t):
-                continue
-            h = M.HUBS[hname]
-            present = self.hub_stage(inc(name, t), key, h.hk, h.bk)
-            self._append(name, status_partial(present, [h.hk, h.bk], ex(name)).select(h.hk, h.bk, "ldts", "rsrc", "cdc"))
-            self._done(name, [t], hwm)
+    def _tracking(self, item) -> None:
+        name, (t, hname, key) = item
+        h = M.HUBS[hname]
+        present = self.hub_stage(self._inc(name, t), key, h.hk, h.bk)
+        rows = record_tracking(present, [h.hk, h.bk], self._ex(name)).select(h.hk, h.bk, "ldts", "rsrc")
+        self._append(name, rows)
+        self._done(name, [t], self._hwm)
 
-        for name, (t, hname, key) in M.TRACKING.items():
-            if not have(t):
-                continue
-            h = M.HUBS[hname]
-            present = self.hub_stage(inc(name, t), key, h.hk, h.bk)
-            self._append(name, record_tracking(present, [h.hk, h.bk], ex(name)).select(h.hk, h.bk, "ldts", "rsrc"))
-            self._done(name, [t], hwm)
+    def _link_tracking(self, item) -> None:
+        name, p = item
+        ln = M.LINKS[p.link]
+        present = self.pair_stage(self._inc(name, p.source), p)
+        bks = [r.bk for r in ln.roles]
+        rows = record_tracking(present, [ln.hk, *bks], self._ex(name)).select(ln.hk, *bks, "ldts", "rsrc")
+        self._append(name, rows)
+        self._done(name, [p.source], self._hwm)
 
-        for name, p in M.LINK_TRACKING.items():
-            if not have(p.source):
-                continue
-            ln = M.LINKS[p.link]
-            present = self.pair_stage(inc(name, p.source), p)
-            bks = [r.bk for r in ln.roles]
-            self._append(name, record_tracking(present, [ln.hk, *bks], ex(name)).select(ln.hk, *bks, "ldts", "rsrc"))
-            self._done(name, [p.source], hwm)
-
-        for name, p in M.EFFECTIVITY_FULL.items():
-            if not have(p.source):
-                continue
-            ln = M.LINKS[p.link]
-            roles = {r.name: r for r in ln.roles}
-            drv, oth = roles[p.driver], roles[p.other]
-            present = self.pair_stage(inc(name, p.source), p)
-            deliveries = inc(name, p.source, False).select("ldts", "rsrc")
-            events_name = f"{name}__events"
-            keys = [ln.hk, drv.bk, oth.bk]
-            ev_rows = status_full(present, deliveries, keys, ex(events_name)).select(*keys, "ldts", "rsrc", "cdc")
-            self._append(events_name, ev_rows)
-            intervals = effectivity_full(self.store.read(events_name), ln.hk, [drv.bk], [oth.bk])
-            self.store.overwrite(name, intervals.select(ln.hk, drv.bk, oth.bk, "ldts", "ledts", "is_current", "rsrc"))
-            self._done(name, [p.source], hwm)
-
-        for name, p in M.EFFECTIVITY_DELTA.items():
-            if not have(p.source):
-                continue
-            ln = M.LINKS[p.link]
-            roles = {r.name: r for r in ln.roles}
-            drv, oth = roles[p.driver], roles[p.other]
-            present = self.pair_stage(inc(name, p.source), p)
-            sight_name = f"{name}__sightings"
-            keys = [ln.hk, drv.bk, oth.bk]
-            self._append(sight_name, record_tracking(present, keys, ex(sight_name)).select(*keys, "ldts", "rsrc"))
-            sightings = self.store.read(sight_name).withColumn("row_number", F.lit(0).cast("long"))
-            iv = effectivity_delta(sightings, drv.bk, oth.bk)
-            iv = iv.withColumn(
-                ln.hk,
-                link_hash(*[F.col(drv.bk) if r.name == p.driver else F.col(oth.bk) for r in ln.roles]),
-            )
-            self.store.overwrite(name, iv.select(ln.hk, drv.bk, oth.bk, "ldts", "ledts", "is_current", "rsrc"))
-            self._done(name, [p.source], hwm)
+    def _effectivity_full(self, item) -> None:
+        """Pair status events are appended; the intervals are derived from all events and replaced."""
+        name, p = item
+        ln = M.LINKS[p.link]
+        roles = {r.name: r for r in ln.roles}
+        drv, oth = roles[p.driver], roles[p.other]
+        present = self.pair_stage(self._inc(name, p.source), p)
+        deliveries = self._inc(name, p.source, False).select("ldts", "rsrc")
+        events_name = f"{name}__events"
+        keys = [ln.hk, drv.bk, oth.bk]
+        ev_rows = status_full(present, deliveries, keys, self._ex(events_name)).select(*keys, "ldts", "rsrc", "cdc")
+        self._append(events_name, ev_rows)
+        intervals = effectivity_full(self.store.read(events_name), ln.hk, [drv.bk], [oth.bk])
+        self.store.overwrite(name, intervals.select(ln.hk, drv.bk, oth.bk, "ldts", "ledts", "is_current", "rsrc"))
+        self._done(name, [p.source], self._hwm)
+
+    def _effectivity_delta(self, item) -> None:
+        """Pair sightings are appended; the intervals are folded from all sightings and replaced."""
+        name, p = item
+        ln = M.LINKS[p.link]
+        roles = {r.name: r for r in ln.roles}
+        drv, oth = roles[p.driver], roles[p.other]
+        present = self.pair_stage(self._inc(name, p.source), p)
+        sight_name = f"{name}__sightings"
+        keys = [ln.hk, drv.bk, oth.bk]
+        self._append(sight_name, record_tracking(present, keys, self._ex(sight_name)).select(*keys, "ldts", "rsrc"))
+        sightings = self.store.read(sight_name).withColumn("row_number", F.lit(0).cast("long"))
+        iv = effectivity_delta(sightings, drv.bk, oth.bk)
+        iv = iv.withColumn(
+            ln.hk,
+            link_hash(*[F.col(drv.bk) if r.name == p.driver else F.col(oth.bk) for r in ln.roles]),
+        )
+        self.store.overwrite(name, iv.select(ln.hk, drv.bk, oth.bk, "ldts", "ledts", "is_current", "rsrc"))
+        self._done(name, [p.source], self._hwm)
 
     def hub_stage(self, rows: DataFrame, key: tuple, hk: str, bk: str) -> DataFrame:
         """Accepted rows with the hub's hash key and business key; incomplete keys skipped."""
@@ -391,8 +415,9 @@ class Warehouse:
         out = rows.filter(driver_ok).withColumns(cols)
         return out.withColumn(ln.hk, link_hash(*role_parts))
 
-    def _error_vault(self, inc, hwm: dict, have) -> None:
+    def _error_vault(self, arg=None) -> None:
         """Error hub keyed by (file, row number) and one error satellite per source system."""
+        inc, hwm, have = self._inc, self._hwm, self.store.exists
         name = "error_hub"
         tables = [f.table_name for f in FEEDS if have(f.table_name)]
         rej = None
@@ -452,24 +477,28 @@ class Warehouse:
         control = self.store.read("snapshot_control")
         # PITs: snapshots not computed yet plus the days loaded in this run
         this_run = new_days.distinct() if new_days is not None else None
-        for name, (hname, dk, sats) in M.PITS.items():
-            if not all(self.store.exists(x) for x in (hname, *sats)):
-                continue
-            h = M.HUBS[hname]
-            todo = control
-            old = self.store.read_or_none(name)
-            if old is not None:
-                done_max = old.agg(F.max("sdts")).collect()[0][0]
-                cond = F.col("sdts") > F.lit(done_max) if done_max is not None else F.lit(True)
-                if this_run is not None:
-                    todo = control.join(F.broadcast(this_run), F.to_date("sdts") == F.col("load_date"), "left") \
-                        .filter(cond | F.col("load_date").isNotNull()).select(*control.columns)
-                else:
-                    todo = control.filter(cond)
-            sat_frames = {M.pit_column(s): self.store.read(s).select(h.hk, "ldts") for s in sats}
-            rows = snap.pit(self.store.read(hname), h.hk, h.bk, sat_frames, todo, dk)
-            rows = rows.withColumn("snapshot_date", F.to_date("sdts"))
-            self.store.replace_partitions(name, rows, ["snapshot_date"])
+        self._run_all([(self._pit, (name, d, control, this_run)) for name, d in M.PITS.items()])
+
+    def _pit(self, item) -> None:
+        """Recompute a PIT for new snapshots and the days loaded in this run; replace those partitions."""
+        name, (hname, dk, sats), control, this_run = item
+        if not all(self.store.exists(x) for x in (hname, *sats)):
+            return
+        h = M.HUBS[hname]
+        todo = control
+        old = self.store.read_or_none(name)
+        if old is not None:
+            done_max = old.agg(F.max("sdts")).collect()[0][0]
+            cond = F.col("sdts") > F.lit(done_max) if done_max is not None else F.lit(True)
+            if this_run is not None:
+                todo = control.join(F.broadcast(this_run), F.to_date("sdts") == F.col("load_date"), "left") \
+                    .filter(cond | F.col("load_date").isNotNull()).select(*control.columns)
+            else:
+                todo = control.filter(cond)
+        sat_frames = {M.pit_column(s): self.store.read(s).select(h.hk, "ldts") for s in sats}
+        rows = snap.pit(self.store.read(hname), h.hk, h.bk, sat_frames, todo, dk)
+        rows = rows.withColumn("snapshot_date", F.to_date("sdts"))
+        self.store.replace_partitions(name, rows, ["snapshot_date"])
 
     def load_days(self) -> DataFrame:
         return self.store.read("load_days").select("load_date")

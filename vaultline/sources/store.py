@@ -140,10 +140,6 @@ class TableStore:
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(
+            self.path(name))
         self._save_schema(name, df.select(*[c for c in df.columns if c not in partition_by], *partition_by).schema)
