@@ -293,11 +293,11 @@ def dim_associationpartner(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sales_line_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return K.sales_line_measures(warehouse(spark, sf_dir))
+    return K.sales_lines(warehouse(spark, sf_dir))[0]
 
 
 def sales_line_status(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return K.sales_line_status(warehouse(spark, sf_dir))
+    return K.sales_lines(warehouse(spark, sf_dir))[1]
 
 
 def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -305,7 +305,8 @@ def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sales_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return K.sales_kpis(warehouse(spark, sf_dir))
+    wh = warehouse(spark, sf_dir)
+    return K.sales_kpis(wh, K.sales_lines(wh)[0])
 
 
 def check_sales_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -315,7 +316,8 @@ def check_sales_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def revenue_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return K.revenue_by_product(warehouse(spark, sf_dir))
+    wh = warehouse(spark, sf_dir)
+    return K.revenue_by_product(wh, K.sales_lines(wh)[0])
 
 
 def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -362,7 +364,7 @@ def check_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     extra = {
         "dim_customer": (K.dim_customer(wh), ["sdts", "customer_bk"]),
         "dim_product": (K.dim_product(wh), ["sdts", "product_bk"]),
-        "sales_line_measures": (K.sales_line_measures(wh), ["sdts", "position_bk"]),
+        "sales_line_measures": (K.sales_lines(wh)[0], ["sdts", "position_bk"]),
     }
     return C.check_unique_keys(wh, extra)
 

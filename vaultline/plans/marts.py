@@ -45,6 +45,10 @@ def in_force(intervals: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ snapshot views
 def customer_snapshot_view(wh: Warehouse) -> DataFrame:
+    return wh.derived("customer_snapshot_view", lambda: _customer_snapshot_view(wh))
+
+
+def _customer_snapshot_view(wh: Warehouse) -> DataFrame:
     pit = wh.table("customer_pit")
     hub = wh.table("customer_hub").select("hk_customer_h", F.col("ldts").alias("hub_ldts"), F.col("rsrc").alias("hub_rsrc"))
     sat = wh.table("customer_ws_sat").withColumnRenamed("ldts", "ldts_customer_ws_s").drop("customer_bk", "rsrc")
@@ -66,6 +70,10 @@ def customer_snapshot_view(wh: Warehouse) -> DataFrame:
 
 
 def position_snapshot_view(wh: Warehouse) -> DataFrame:
+    return wh.derived("position_snapshot_view", lambda: _position_snapshot_view(wh))
+
+
+def _position_snapshot_view(wh: Warehouse) -> DataFrame:
     pit = wh.table("position_pit")
     ws = wh.table("position_ws_sat").select(
         "hk_position_h", F.col("ldts").alias("ldts_position_ws_s"), F.lit(True).alias("has_ws_data"),
@@ -98,6 +106,10 @@ def position_snapshot_view(wh: Warehouse) -> DataFrame:
 
 
 def order_customer_snapshot_view(wh: Warehouse) -> DataFrame:
+    return wh.derived("order_customer_snapshot_view", lambda: _order_customer_snapshot_view(wh))
+
+
+def _order_customer_snapshot_view(wh: Warehouse) -> DataFrame:
     snaps = wh.snapshots()
     ws = in_force(wh.table("order_customer_ws_effectivity"), snaps).select(
         "sdts", "order_bk", "customer_bk", F.col("rsrc").alias("rsrc_ws"), F.lit(None).cast("string").alias("rsrc_rs"))
@@ -124,6 +136,10 @@ def _as_of_rows(history: DataFrame, key: str, snapshots: DataFrame) -> DataFrame
 
 
 def delivery_adherence_snapshot(wh: Warehouse) -> DataFrame:
+    return wh.derived("delivery_adherence_snapshot", lambda: _delivery_adherence_snapshot(wh))
+
+
+def _delivery_adherence_snapshot(wh: Warehouse) -> DataFrame:
     nk = "category_deliveryadherence_nk"
     snaps = wh.snapshots()
     sat = _as_of_rows(wh.table("delivery_adherence_ref_sat"), nk, snaps)
@@ -168,6 +184,10 @@ def card_match_customer(wh: Warehouse, psv: DataFrame | None = None, csv: DataFr
 
 
 def order_customer_bridge(wh: Warehouse) -> DataFrame:
+    return wh.derived("order_customer_bridge", lambda: _order_customer_bridge(wh))
+
+
+def _order_customer_bridge(wh: Warehouse) -> DataFrame:
     psv, csv, ocsv = position_snapshot_view(wh), customer_snapshot_view(wh), order_customer_snapshot_view(wh)
     live = csv.select("sdts", "customer_bk")
     recorded = ocsv.filter(F.col("customer_bk").isNotNull()).join(live, ["sdts", "customer_bk"], "left_semi").select(
@@ -297,10 +317,9 @@ def sales_line_status(wh: Warehouse, measures: DataFrame | None = None, psv: Dat
 
 
 def sales_lines(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Measures and status of every line at every reporting snapshot, sharing one position view."""
-    psv = position_snapshot_view(wh)
-    m = sales_line_measures(wh, psv)
-    s = sales_line_status(wh, m, psv)
+    """Measures and status of every line at every reporting snapshot (stored once per run)."""
+    m = wh.derived("sales_line_measures", lambda: sales_line_measures(wh))
+    s = wh.derived("sales_line_status", lambda: sales_line_status(wh, m))
     return m, s
 
 
@@ -438,8 +457,7 @@ def fact_sales(wh: Warehouse) -> DataFrame:
     snaps = wh.snapshots()
     psv = position_snapshot_view(wh)
     csv = customer_snapshot_view(wh)
-    m = sales_line_measures(wh, psv)
-    st = sales_line_status(wh, m, psv)
+    m, st = sales_lines(wh)
     bands = dim_delivery_adherence(wh)
     order_hub = wh.table("order_hub").select("order_bk", "hk_order_h")
     lines = (
@@ -455,12 +473,14 @@ def fact_sales(wh: Warehouse) -> DataFrame:
         "product_bk",
         F.when(F.col("ordersource") == "rs", F.regexp_extract(F.col("position_bk"), r"_([^_]*)$", 1))
         .otherwise(F.col("_ws_product")))
-    products = dim_product(wh).select("sdts", "product_bk", "hk_product_d", F.col("typ").cast("string").alias("_typ"))
+    products = wh.derived("dim_product", lambda: dim_product(wh)).select(
+        "sdts", "product_bk", "hk_product_d", F.col("typ").cast("string").alias("_typ"))
     lines = lines.join(products, ["sdts", "product_bk"], "left")
     cat = in_force(wh.table("product_productcategory_ws_effectivity"), snaps).filter(
         F.col("productcategory_bk").isNotNull()).groupBy("sdts", "product_bk").agg(
         F.max("productcategory_bk").alias("id_level3"))
-    cats = dim_productcategory(wh).select("sdts", "id_level3", "hk_productcategory_d")
+    cats = wh.derived("dim_productcategory", lambda: dim_productcategory(wh)).select(
+        "sdts", "id_level3", "hk_productcategory_d")
     lines = lines.join(cat, ["sdts", "product_bk"], "left").join(cats, ["sdts", "id_level3"], "left")
     types = wh.table("product_type_ref_hub").select(F.col("product_type_nk").alias("_typ")).distinct()
     lines = lines.join(types.withColumn("_type_known", F.lit(True)), "_typ", "left")
@@ -469,10 +489,11 @@ def fact_sales(wh: Warehouse) -> DataFrame:
     cust = bridge.groupBy("sdts", "order_bk").agg(F.min("customer_bk").alias("customer_bk"))
     lines = lines.join(cust, ["sdts", "order_bk"], "left").join(
         csv.select("sdts", "customer_bk", "hk_customer_d"), ["sdts", "customer_bk"], "left")
-    partners = partner_attribution(wh, bridge).groupBy("sdts", "order_bk").agg(
+    partners = wh.derived("partner_attribution", lambda: partner_attribution(wh, bridge)).groupBy("sdts", "order_bk").agg(
         F.min("associationpartner_bk").alias("associationpartner_bk"))
     lines = lines.join(partners, ["sdts", "order_bk"], "left").join(
-        dim_associationpartner(wh).select("sdts", "associationpartner_bk", "hk_associationpartner_d"),
+        wh.derived("dim_associationpartner", lambda: dim_associationpartner(wh)).select(
+            "sdts", "associationpartner_bk", "hk_associationpartner_d"),
         ["sdts", "associationpartner_bk"], "left")
     # delivery address: the line's special address, else the order's general one
     orders = _as_of_rows(wh.table("order_ws_sat"), "hk_order_h", snaps).select(

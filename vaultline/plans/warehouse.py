@@ -11,6 +11,7 @@ recomputed only for new snapshots and the days loaded in this run.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -65,6 +66,8 @@ class Warehouse:
     store: TableStore
     settings: RunSettings = field(default_factory=RunSettings)
     landed_reader: object = None  # optional callable: landed table name -> DataFrame
+    run_count: int = 0
+    _derived_lock: object = field(default_factory=threading.RLock, repr=False)
 
     # ------------------------------------------------------------------ landed
     def landed(self, table: str) -> DataFrame:
@@ -121,6 +124,7 @@ class Warehouse:
         the sources that have a load table.
         """
         now = self.settings.now or dt.datetime.now().replace(microsecond=0)
+        self.run_count += 1
         before = self.load_marks()
         self.load_stage(before, upto, now, feeds or FEEDS)
         after = self.load_marks()
@@ -507,6 +511,19 @@ class Warehouse:
         """Reporting snapshots (persisted control table)."""
         return self.store.read("snapshot_control")
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A business-layer table computed once per run from the stored vault and kept as a table.
+
+        Snapshot views, line rules and dimensions are read by several marts;
+        storing them once keeps each mart's plan small and avoids computing
+        the same views again.
+        """
+        key = f"{name}__run{self.run_count}"
+        with self._derived_lock:
+            if not self.store.exists(key):
+                self.store.overwrite(key, build())
+        return self.store.read(key)
+
     def table(self, name: str) -> DataFrame:
         """A stored table; PIT tables lose their partition helper and inactive snapshots."""
         df = self.store.read(name)
