@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .tables import kept
+from .tables import kept, least_of
 from .words import word_blocks
 
 #: Most words in the table of frequent words that every task holds.
@@ -135,11 +135,7 @@ def scored(documents: DataFrame, training: Column, vocabulary_file: str) -> Data
 
     lexicon = kept(counts.select("hash", "word", "trained", "seen").mapInPandas(
         lexicon_rows, "hash long, trained long, seen long, log double"), "lexicon")
-    least, held = 1 << 62, 0
-    for row in lexicon.groupBy("seen").count().orderBy(F.desc("seen")).toLocalIterator():
-        if (held := held + row["count"]) > COMMON_WORDS:
-            break
-        least = row["seen"]
+    least = least_of(lexicon, "seen", COMMON_WORDS)
     common = lexicon.where(F.col("seen") >= least).select("hash", "trained", "log").toPandas().sort_values("hash")
     known = documents.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in common))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vaultline.sources.store import work_root
 
-from . import language_model, mixing, sharding, token_files
+from . import language_model, mixing, quality, sharding, shingle_join, token_files
 from .tables import kept
 
 
@@ -58,3 +58,16 @@ def tokenize_documents(spark: SparkSession, folder: str, tokenizers: str | None
     tokens = token_files.read_tokens(spark, path)
     return token_files.checksums(tokens).join(token_files.file_starts(tokens), "file").select(
         "doc_id", (F.col("file_start") + F.col("file_offset")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def join_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document: 5-word shingle sets with a Jaccard similarity of 0.75 or more."""
+    return shingle_join.joined(_table(spark, folder, "documents"), size=5, percent=75)
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures and quality verdict of every document; cutoffs per language from the labelled documents."""
+    measures = kept(quality.measured(_table(spark, folder, "documents")).drop("text"), "measures")
+    labelled = measures.join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    return quality.judged(measures, quality.safe_cutoffs(labelled, "lang"), "lang").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -32,3 +32,13 @@ def without(rows: DataFrame, *names: str) -> list[str]:
     """Columns of ``rows`` other than ``names``, quoted, for a select that puts new columns in their place."""
     gone = {n.lower() for n in names}
     return [f"`{c}`" for c in rows.columns if c.lower() not in gone]
+
+
+def least_of(rows: DataFrame, column: str, most: int) -> int:
+    """Smallest value of a count ``column`` such that at most ``most`` rows have it or more."""
+    least, held = 1 << 62, 0
+    for row in rows.groupBy(column).count().orderBy(F.desc(column)).toLocalIterator():
+        if (held := held + row["count"]) > most:
+            break
+        least = row[column]
+    return least
