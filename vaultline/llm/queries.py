@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vaultline.sources.store import work_root
 
-from . import language_model, mixing, quality, sharding, shingle_join, token_files
+from . import decontamination, language_model, mixing, page_text, quality, sharding, shingle_join, token_files
 from .tables import kept
 
 
@@ -71,3 +71,14 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     labelled = measures.join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
     return quality.judged(measures, quality.safe_cutoffs(labelled, "lang"), "lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item or an edited copy of one, with the item and the alignment score."""
+    return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, read by the wrapper of its host."""
+    texts = page_text.main_texts(_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
