@@ -1,11 +1,40 @@
-"""Preparation of a training corpus: each stage reads what the one before kept."""
+"""Preparation of a training corpus: each stage reads what the one before kept.
+
+Documents of poor quality go, of near-duplicates one stays, benchmark passages are kept out, the
+sources are brought to their target weights, and the result is dealt into shards.  All stages but
+the last return the columns they were given.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from vaultline.llm import decontamination, mixing, quality, sharding, shingle_join
+from vaultline.llm.tables import hinted, kept
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` isn't in ``ids``; null ids stay."""
+    return docs.join(hinted(kept(ids.distinct(), "removed"), 500_000), "doc_id", "left_anti").select(*docs.columns)
+
+
+def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove documents that fail the quality rules; cutoffs come from the labelled documents."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("quality"))
+    labelled = quality.measured(docs.select("doc_id", "text", "lang").join(labels, "doc_id")).drop("text")
+    verdicts = quality.judged(quality.measured(docs), quality.safe_cutoffs(labelled, "lang"), "lang")
+    return verdicts.where("kept").select(*docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near-duplicates keep the document with the smallest ``doc_id``."""
+    return _without(docs, shingle_join.joined(docs).where("component_id <> doc_id").select("doc_id"))
+
 
-from vaultline.llm import mixing, sharding
-from vaultline.llm.tables import kept
+def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove documents that hold a benchmark item or an edited copy of one."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, decontamination.contaminated(docs, benchmark).select("doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,8 +48,11 @@ def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("mix sources", mix_sources),
-    ("deal shards", deal_shards),
+    ("quality rules", reject_poor_quality),
+    ("near-duplicates", keep_one_of_near_duplicates),
+    ("benchmark passages", remove_benchmark_passages),
+    ("source mix", mix_sources),
+    ("shards", deal_shards),
 ]
 
 

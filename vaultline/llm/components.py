@@ -15,7 +15,6 @@ def components(links: DataFrame) -> DataFrame:
     the links end as stars around the roots.  Rounds are written to the shared work folder.
     """
     edges = kept(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -23,10 +22,9 @@ def components(links: DataFrame) -> DataFrame:
         larger = kept(larger.where("a <> b").distinct(), "links")
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        if smaller.isEmpty() and larger.join(larger.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
+            break  # every node has one smaller neighbour, which has none itself
         edges = kept(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+    edges = larger
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.union(edges.select("b", "b").distinct())

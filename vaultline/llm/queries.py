@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vaultline.sources.store import work_root
 
-from . import decontamination, language_model, mixing, page_text, quality, sharding, shingle_join, token_files
+from . import decontamination, language_model, line_dedup, mixing, page_text, personal_data, quality, sharding, shingle_join, token_files
 from .tables import kept
 
 
@@ -82,3 +82,17 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, read by the wrapper of its host."""
     texts = page_text.main_texts(_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and checksum of the base spans, and all spans."""
+    found = personal_data.redactions(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.listed(F.concat("base", "added")).alias("spans"), F.size("added").alias("n_added"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that say much the same as an earlier line of the corpus."""
+    return line_dedup.repeated(_table(spark, folder, "documents"))

@@ -179,6 +179,43 @@ def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b")
 
 
+def linked(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame | None:
+    """``node`` and ``root`` of all sets that are similar to another; None if there are none.
+
+    ``lists`` are the index entries as of :func:`postings`, ``members`` the ``grams`` of each ``set``.
+    """
+    spark = lists.sparkSession
+    block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))
+    tried, roots = spark.createDataFrame([], "a long, b long"), None
+    for turn in range(LEADER_ROUNDS + 1):
+        rows = lists.withColumn("block", block)
+        if roots is None:
+            rows = rows.withColumn("root", F.col("set"))
+        else:
+            rows = rows.join(roots, rows["set"] == roots["node"], "left").drop("node").withColumn("root", F.coalesce("root", "set"))
+        if turn < LEADER_ROUNDS:
+            leader = F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set", "root", F.col("n").alias("m"), F.col("place").alias("at")))
+            candidates = rows.withColumn("leader", leader.over(Window.partitionBy("gram", "block"))).select(
+                "*", F.col("leader.m"), F.col("leader.at"), F.col("leader.set").alias("other"), F.col("leader.root").alias("its"))
+        else:
+            near = rows.select("gram", F.col("block").alias("its_block"), F.col("set").alias("other"), F.col("root").alias("its"),
+                               F.col("n").alias("m"), F.col("place").alias("at"))
+            # A similar set is in the same block or the next one.
+            candidates = rows.withColumn("its_block", F.explode(F.array(F.col("block"), F.col("block") + 1))).join(
+                near, ["gram", "its_block"])
+        candidates = candidates.where((F.col("root") != F.col("its")) & _possible(percent))
+        pairs = kept(_pairs(candidates).join(tried, ["a", "b"], "left_anti"), "pairs")
+        links = kept(_similar(pairs, members, percent), "links")
+        if links.isEmpty():
+            if turn < LEADER_ROUNDS:
+                tried = tried.union(pairs)
+            continue
+        tried = tried.union(pairs)
+        known = links if roots is None else links.union(roots.select("node", "root"))
+        roots = kept(components(known), "roots")
+    return roots
+
+
 def joined(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Link texts whose sets of ``size``-word n-grams have a Jaccard similarity of ``percent`` or more.
 
@@ -187,7 +224,6 @@ def joined(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     and links with nothing, not even another empty text.  Repeated rows count as copies; an empty
     table gives an empty result; other columns are left out.
     """
-    spark = documents.sparkSession
     sets = kept(measured(documents, size), "sets")
     met = kept(sets.select(F.explode(F.arrays_zip("common", "met")).alias("c")).groupBy(F.col("c.common").alias("gram"))
                .agg(F.sum("c.met").alias("met")), "common")
@@ -209,35 +245,7 @@ def joined(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     members = kept(documents.select("doc_id", "text").join(hinted(texts, 500_000), "doc_id", "left_semi").mapInArrow(
         contents, "set long, grams array<long>").dropDuplicates(["set"]), "members")
 
-    block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))
-    found = spark.createDataFrame([], "a long, b long")
-    tried, roots = found, None
-    for turn in range(LEADER_ROUNDS + 1):
-        rows = lists.withColumn("block", block)
-        if roots is None:
-            rows = rows.withColumn("root", F.col("set"))
-        else:
-            rows = rows.join(roots, rows["set"] == roots["node"], "left").drop("node").withColumn("root", F.coalesce("root", "set"))
-        if turn < LEADER_ROUNDS:
-            leader = F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set", "root", F.col("n").alias("m"), F.col("place").alias("at")))
-            candidates = rows.withColumn("leader", leader.over(Window.partitionBy("gram", "block"))).select(
-                "*", F.col("leader.m"), F.col("leader.at"), F.col("leader.set").alias("other"), F.col("leader.root").alias("its"))
-        else:
-            near = rows.select("gram", F.col("block").alias("its_block"), F.col("set").alias("other"), F.col("root").alias("its"),
-                               F.col("n").alias("m"), F.col("place").alias("at"))
-            # A similar set is in the same block or the next one.
-            candidates = rows.withColumn("its_block", F.explode(F.array(F.col("block"), F.col("block") + 1))).join(
-                near, ["gram", "its_block"])
-        candidates = candidates.where((F.col("root") != F.col("its")) & _possible(percent))
-        pairs = kept(_pairs(candidates).join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = kept(_similar(pairs, members, percent), "links")
-        if links.isEmpty():
-            if turn < LEADER_ROUNDS:
-                tried = tried.union(pairs)
-            continue
-        tried, found = tried.union(pairs), found.union(links)
-        roots = kept(components(found), "roots")
-
+    roots = linked(lists, members, percent)
     of_set = classes.select(F.col("set").alias("node"), "doc_id")
     if roots is not None:
         of_set = of_set.join(roots, "node", "left")
