@@ -20,10 +20,10 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that fail the quality rules; cutoffs come from the labelled documents."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("quality"))
-    labelled = quality.measured(docs.select("doc_id", "text", "lang").join(labels, "doc_id")).drop("text")
-    verdicts = quality.judged(quality.measured(docs), quality.safe_cutoffs(labelled, "lang"), "lang")
-    return verdicts.where("kept").select(*docs.columns)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
+    measures = kept(quality.measured(docs.select("doc_id", "text", "lang")).drop("text"), "measures")
+    verdicts = quality.judged(measures, quality.safe_cutoffs(measures.join(labels, "doc_id"), "lang"), "lang")
+    return _without(docs, verdicts.where("not kept").select("doc_id"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
