@@ -156,7 +156,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
             for host, page in zip(frame["host"], frame["html"]):
                 own = _folded([(path, text, False, False, 1) for path, text in blocks(page)])
                 found[host] = merged(found.get(host, []), own)
-        yield pd.DataFrame({"host": list(found), "wrapper": list(found.values())})
+        if found:
+            yield pd.DataFrame({"host": list(found), "wrapper": list(found.values())})
 
     def joined(frame: pd.DataFrame) -> pd.DataFrame:
         whole: list[Part] = []
