@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # Every field follows a ';' (one is put in front of the line): a run of
 # characters that are neither ';' nor '\', or a backslash escape of any
-# character (a lone trailing backslash is kept as text).
-_FIELD_PATTERN = r";((?:[^;\\]|\\.|\\$)*)"
+# character (a lone trailing backslash is kept as text).  The possessive
+# quantifiers keep the matcher from recursing, whatever a field's length.
+_FIELD_PATTERN = r";((?:[^;\\]++|\\.|\\$)*+)"
 
 
 def blank_to_null(c: Column) -> Column:

@@ -134,24 +134,29 @@ class Warehouse:
 
     def load_stage(self, marks: dict, upto, now, feeds=FEEDS) -> None:
         """Append each feed's new deliveries (feeds load concurrently), then move the marks after all writes."""
-        results = []
+        results, late = [], []
 
         def load_feed(spec):
-            results.append(self._load_feed(spec, marks.get(spec.table_name), upto, now))
+            results.append(self._load_feed(spec, marks.get(spec.table_name), upto, now, late))
 
         self._run_all([(load_feed, spec) for spec in feeds])
+        if late:  # one write for all feeds: writers of one table must not run side by side
+            self.store.append("meta_late_deliveries", reduce(lambda a, b: a.unionByName(b), late))
         fresh_all = reduce(lambda a, b: a.unionByName(b), results)
         marks_rows = fresh_all.filter(F.col("hwm_ldts").isNotNull()).withColumn(
             "load_date", F.lit(now).cast("timestamp_ntz")
         )
         self.store.append("meta_hwm", marks_rows.coalesce(1))
 
-    def _load_feed(self, spec, mark, upto, now) -> DataFrame:
-        """Append one feed's deliveries newer than its mark; returns its new mark as a one-row frame."""
+    def _load_feed(self, spec, mark, upto, now, late: list) -> DataFrame:
+        """Append one feed's deliveries newer than its mark; returns its new mark as a one-row frame.
+
+        Deliveries that came too late are added to ``late``.
+        """
         raw = self.raw_rows(spec)
         ld = delivery_ldts(F.col("file_name"))
         if mark is not None:
-            self._report_late(spec, raw, mark, now)
+            late.append(self._late(spec, raw, mark, now))
             raw = raw.filter(ld > F.lit(mark))
         if upto is not None:
             raw = raw.filter(ld <= F.lit(upto))
@@ -163,12 +168,12 @@ class Warehouse:
             F.lit(spec.table_name).alias("object_name"), "hwm_ldts"
         )
 
-    def _report_late(self, spec, raw: DataFrame, mark, now) -> None:
-        """Record deliveries at or below the mark that were never loaded."""
+    def _late(self, spec, raw: DataFrame, mark, now) -> DataFrame:
+        """Deliveries at or below the mark that were never loaded."""
         ld = delivery_ldts(F.col("file_name"))
         landed = raw.select(F.col("file_name").alias("rsrc"), ld.alias("ldts")).filter(F.col("ldts") <= F.lit(mark))
         loaded = self.store.read(spec.table_name).select("rsrc").distinct()
-        late = (
+        return (
             landed.distinct()
             .join(loaded, "rsrc", "left_anti")
             .select(
@@ -179,7 +184,6 @@ class Warehouse:
                 F.lit(now).cast("timestamp_ntz").alias("detected_at"),
             )
         )
-        self.store.append("meta_late_deliveries", late)
 
     # -------------------------------------------------------------- vault stage
     def _increment(self, obj: str, table: str, vmarks: dict, accepted_only: bool = True) -> DataFrame:
