@@ -69,7 +69,7 @@ def repeated(documents: DataFrame, percent: int = 75) -> DataFrame:
     wanted = kept(lists.select("set").distinct(), "sets")
     members = kept(lines.select("line", "set").join(hinted(wanted, 1_000_000), "set", "left_semi").groupBy("set").agg(
         F.first("line").alias("line")).select("set", _grams(F.col("line")).alias("grams")), "members")
-    roots = linked(lists, members, percent)
+    roots = linked(lists, lambda some: members.join(some, "set", "left_semi"), percent)
     united = signed.select("doc_id", "line_no", F.col("set").alias("root")) if roots is None else signed.join(
         roots, signed["set"] == roots["node"], "left").select("doc_id", "line_no", F.coalesce("root", "set").alias("root"))
     united = kept(united.distinct(), "united")

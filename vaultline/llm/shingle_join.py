@@ -13,7 +13,7 @@ remaining pair of the index has been decided.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -169,20 +169,20 @@ def _pairs(candidates: DataFrame) -> DataFrame:
     return candidates.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, members: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs whose exact overlap is large enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    members = members.join(wanted, "set", "left_semi")
+    members = members(kept(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted"))
     left, right = (members.select(F.col("set").alias(c), F.col("grams").alias(f"of_{c}")) for c in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(left, "a").join(right, "b").where(
         both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b")
 
 
-def linked(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame | None:
+def linked(lists: DataFrame, members: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """``node`` and ``root`` of all sets that are similar to another; None if there are none.
 
-    ``lists`` are the index entries as of :func:`postings`, ``members`` the ``grams`` of each ``set``.
+    ``lists`` are the index entries as of :func:`postings`.  ``members`` gives ``set`` and ``grams``, one row
+    each, of the sets in a table; only sets of candidate pairs are asked for.
     """
     spark = lists.sparkSession
     block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))
@@ -231,9 +231,8 @@ def joined(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     entries = postings(documents, size, percent, (known["gram"].to_numpy(), known["met"].to_numpy()))
     lists = kept(shared_lists(entries), "lists")
 
-    # One text of each set that is in a list, for its n-grams.
-    classes = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    texts = kept(classes.join(lists.select("set").distinct(), "set", "left_semi"), "classes")
+    # One text of each set stands for all that share it.
+    classes = kept(sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id")), "classes")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,8 +241,10 @@ def joined(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own), pa.ListArray.from_arrays(held, pa.array(value.view(np.int64)))], ["set", "grams"])
 
-    members = kept(documents.select("doc_id", "text").join(hinted(texts, 500_000), "doc_id", "left_semi").mapInArrow(
-        contents, "set long, grams array<long>").dropDuplicates(["set"]), "members")
+    def members(wanted: DataFrame) -> DataFrame:
+        texts = hinted(kept(classes.join(wanted, "set", "left_semi").select("doc_id"), "texts"), 500_000)
+        return documents.select("doc_id", "text").join(texts, "doc_id", "left_semi").mapInArrow(
+            contents, "set long, grams array<long>").dropDuplicates(["set"])
 
     roots = linked(lists, members, percent)
     of_set = classes.select(F.col("set").alias("node"), "doc_id")
