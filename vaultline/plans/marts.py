@@ -7,6 +7,8 @@ on their keys and let the adaptive planner pick the strategy.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -219,36 +221,53 @@ def partner_attribution(wh: Warehouse, bridge: DataFrame | None = None) -> DataF
 
 def _web_price(preis: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(preis, "[€\\s]", ""), ",", ".")
-    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), text.try_cast("decimal(16,8)"))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), text.cast("decimal(20,8)"))
+
+
+def _part_of(total: Column, share: Column) -> Column:
+    """``total`` (decimal(38,8)) times ``share`` (decimal(18,14)), rounded half up once, to 12 places.
+
+    The whole product would have more digits than a decimal holds, so the total is multiplied in two parts.
+    """
+    step = F.lit(Decimal(10**11))
+    low = (total % step).cast("decimal(19,8)")
+    high = ((total - low) / step).cast("decimal(19,0)")
+    return (high * share * step).cast("decimal(37,12)") + (low * share).cast("decimal(37,12)")
 
 
 def sales_line_measures(wh: Warehouse, psv: DataFrame | None = None) -> DataFrame:
+    """Quantity, price, discount, gross sales and revenue of every line at every reporting snapshot.
+
+    Roadshow lines take the roadshow's values, others the web shop's.  Prices have up to 12 digits before
+    the point and 8 after it, quantities 17 digits, rates 4 and 10; a larger value is an error, never NULL.
+    """
     psv = psv if psv is not None else position_snapshot_view(wh)
     orders = _as_of_rows(wh.table("order_ws_sat"), "hk_order_h", wh.snapshots()).select(
         "sdts", "order_bk", F.col("rabatt").alias("_order_rate"))
     lines = psv.withColumn("order_bk", order_of_position(F.col("position_bk"))).join(
         orders, ["sdts", "order_bk"], "left")
     src = F.when(F.col("has_rs_data"), "rs").when(F.col("has_ws_data"), "ws").otherwise("--")
-    amount = F.coalesce(F.col("menge_rs"), F.col("menge"))
-    price = F.coalesce(F.col("preis_rs").try_cast("decimal(16,8)"), _web_price(F.col("preis")))
-    rate = F.when(src == "rs", F.col("rabatt_rs")).when(src == "ws", F.col("_order_rate")).try_cast("decimal(12,8)")
+    is_rs = src == "rs"
+    amount = F.when(is_rs, F.col("menge_rs")).otherwise(F.col("menge"))
+    price = F.when(is_rs, F.col("preis_rs").cast("decimal(20,8)")).otherwise(_web_price(F.col("preis")))
+    rate = F.when(is_rs, F.col("rabatt_rs")).when(src == "ws", F.col("_order_rate")).cast("decimal(14,10)")
     out = lines.select("sdts", "position_bk", src.alias("ordersource"), amount.alias("amount"), price.alias("price"),
                        rate.alias("rate"))
-    g = F.col("price") * F.col("amount").try_cast("decimal(10,0)")
-    pct = F.col("rate") * F.lit(0.01).cast("decimal(2,2)")
-    disc = (
-        F.when(F.col("ordersource") == "rs",
-               g * (F.lit(1).cast("decimal(1,0)") - pct) * F.lit(0.02).cast("decimal(2,2)") + g * pct)
-        .when(F.col("ordersource") == "ws", g * pct)
-        .otherwise(F.lit(0))
+    # Roadshow lines are discounted by the rate, and what is left by another 2 %.
+    share = (
+        F.when(F.col("ordersource") == "rs", (F.col("rate") * F.lit(Decimal("0.0098")) + F.lit(Decimal("0.02"))).cast("decimal(18,14)"))
+        .when(F.col("ordersource") == "ws", (F.col("rate") * F.lit(Decimal("0.01"))).cast("decimal(18,14)"))
+        .otherwise(F.lit(0).cast("decimal(18,14)"))
     )
-    out = out.withColumns({"gross_profit": g, "discount": disc})
+    out = out.withColumns({"gross_profit": F.col("price") * F.col("amount").cast("decimal(17,0)"), "share": share})
+    left = (F.lit(1) - F.col("share")).cast("decimal(18,14)")
+    no_source = F.col("ordersource") == "--"
     return out.select(
         "sdts", "position_bk", "ordersource", F.col("amount").cast("decimal(38,0)").alias("amount"),
         F.col("price").cast("decimal(38,12)").alias("price"), F.col("rate").cast("decimal(38,12)").alias("rate"),
         F.col("gross_profit").cast("decimal(38,12)").alias("gross_profit"),
-        F.col("discount").cast("decimal(38,12)").alias("discount"),
-        (F.col("gross_profit") - F.col("discount")).cast("decimal(38,12)").alias("revenue"),
+        F.when(no_source, F.lit(0)).otherwise(_part_of(F.col("gross_profit"), F.col("share"))).cast("decimal(38,12)").alias("discount"),
+        _part_of(F.col("gross_profit"), left).cast("decimal(38,12)").alias("revenue"),
     )
 
 
@@ -514,7 +533,7 @@ def fact_sales(wh: Warehouse) -> DataFrame:
         F.coalesce(hub_hash(addr), unknown).alias("hk_deliveryadress_h"),
         F.coalesce("hk_associationpartner_d", unknown).alias("hk_associationpartner_d"),
         F.coalesce("hk_category_deliveryadherence_d", unknown).alias("hk_category_deliveryadherence_d"),
-        F.when(F.col("_type_known"), F.col("_typ")).alias("product_type_nk"),
+        F.when(F.col("_type_known"), F.col("_typ")).otherwise(unknown).alias("product_type_nk"),
         "order_bk", "position_bk", "ordersource", "amount", "price", "discount", "gross_profit", "revenue",
         "sales_date", "requested_date", "delivery_date", "openorder",
     )
