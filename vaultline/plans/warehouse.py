@@ -11,6 +11,7 @@ recomputed only for new snapshots and the days loaded in this run.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -66,7 +67,7 @@ class Warehouse:
     store: TableStore
     settings: RunSettings = field(default_factory=RunSettings)
     landed_reader: object = None  # optional callable: landed table name -> DataFrame
-    run_count: int = 0
+    _state: str | None = field(default=None, init=False, repr=False)
     _derived_lock: object = field(default_factory=threading.RLock, repr=False)
 
     # ------------------------------------------------------------------ landed
@@ -124,7 +125,7 @@ class Warehouse:
         the sources that have a load table.
         """
         now = self.settings.now or dt.datetime.now().replace(microsecond=0)
-        self.run_count += 1
+        self._state = None
         before = self.load_marks()
         self.load_stage(before, upto, now, feeds or FEEDS)
         after = self.load_marks()
@@ -515,15 +516,23 @@ class Warehouse:
         """Reporting snapshots (persisted control table)."""
         return self.store.read("snapshot_control")
 
+    def _stored_state(self) -> str:
+        """Short name of what the store holds: its load marks and reporting snapshots."""
+        days = self.snapshots().agg(F.bit_xor(F.xxhash64("sdts")), F.count("*")).first()
+        return hashlib.md5(repr((sorted(self.load_marks().items()), tuple(days))).encode()).hexdigest()[:12]
+
     def derived(self, name: str, build) -> DataFrame:
-        """A business-layer table computed once per run from the stored vault and kept as a table.
+        """A business-layer table computed once per state of the stored vault and kept as a table.
 
         Snapshot views, line rules and dimensions are read by several marts;
         storing them once keeps each mart's plan small and avoids computing
-        the same views again.
+        the same views again.  The table's name follows from the stored marks and
+        snapshots, so a new process on the same store never reads an outdated view.
         """
-        key = f"{name}__run{self.run_count}"
         with self._derived_lock:
+            if self._state is None:
+                self._state = self._stored_state()
+            key = f"{name}__{self._state}"
             if not self.store.exists(key):
                 self.store.overwrite(key, build())
         return self.store.read(key)
