@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
-from vaultline.plans.dates import fiscal_calendar, role_date_dimensions
+from vaultline.plans.dates import date_dimension, fiscal_calendar, role_date_dimensions
 
 
 def test_fiscal_labels(spark):
@@ -20,6 +20,32 @@ def test_role_dates(spark):
     assert (r.role_month, r.role_year, r.role_week) == ("2022-3", 2022, "2022-9")
 
 
+def test_date_dimension_at_period_ends(spark):
+    days = date_dimension(spark, dt.date(2022, 1, 1), dt.date(2023, 3, 31), last_landed=dt.date(2023, 5, 1))
+    assert len(days.columns) == 55
+    by_day = {r.date_day: r for r in days.collect()}
+    assert (min(by_day), max(by_day), len(by_day)) == (dt.date(2022, 1, 1), dt.date(2024, 4, 30), 851)
+
+    new_year = by_day[dt.date(2023, 1, 1)]  # a Sunday
+    assert (new_year.day_of_week, new_year.week_of_year, new_year.day_of_year, new_year.holiday_desc) == (1, 1, 1, "New Year's Day")
+    assert (new_year.quarter_name, new_year.fiscal_quarter_name, new_year.fiscal_month_name_fy) == ("2023-Q1", "2023-Q4", "FY23-Jan")
+    assert new_year.is_first_day_of_last_month_of_fiscal_year and new_year.is_holiday
+
+    last, first = by_day[dt.date(2023, 1, 31)], by_day[dt.date(2023, 2, 1)]
+    assert (last.fiscal_year, last.day_of_fiscal_year, last.day_of_fiscal_year_normalised) == (2023, 365, 365)
+    assert (last.day_of_fiscal_quarter_normalised, last.week_of_fiscal_quarter_normalised, last.week_of_month_normalised) == (90, 12, 4)
+    assert (first.fiscal_year, first.fiscal_quarter_name_fy, first.day_of_fiscal_quarter) == (2024, "FY24-Q1", 1)
+    assert (first.first_day_of_fiscal_year, first.last_day_of_fiscal_year) == (dt.date(2023, 2, 1), dt.date(2024, 1, 31))
+    assert (last.fiscal_quarter_number_absolute, first.fiscal_quarter_number_absolute) == (5, 6)
+    assert (first.week_of_fiscal_year, first.is_first_day_of_fiscal_quarter_week) == (1, 1)
+
+    leap = by_day[dt.date(2024, 2, 29)]
+    assert (leap.days_in_month_count, leap.days_until_last_day_of_month, leap.last_day_of_month) == (29, 0, dt.date(2024, 2, 29))
+    assert (leap.snapshot_date_fpa, leap.snapshot_date_billings) == (dt.date(2024, 3, 8), dt.date(2024, 4, 14))
+    assert (leap.current_fiscal_year, leap.current_fiscal_quarter_name_fy, leap.current_first_day_of_month) == (
+        2024, "FY24-Q1", dt.date(2023, 3, 1))
+
+
 def test_measures_examples(spark):
     from vaultline.plans import marts
 

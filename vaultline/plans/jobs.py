@@ -351,7 +351,7 @@ def role_date_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = warehouse(spark, sf_dir).settings
-    return D.date_dimension(spark, s.start, s.today)
+    return D.date_dimension(spark, s.start, s.today, _last_landed_day(spark, sf_dir))
 
 
 # ---------------------------------------------------------------------- checks
