@@ -1,5 +1,7 @@
 """Fuzzy repeated lines on small texts made up for this test."""
 
+import random
+
 from vaultline.llm import line_dedup
 
 
@@ -10,3 +12,34 @@ def test_first_of_similar_lines_stays(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.n_lines, r.repeated) for r in line_dedup.repeated(docs).collect()}
     assert found == {0: (2, []), 1: (2, [1]), 2: (0, []), 3: (0, []), 4: (1, [0])}
+
+
+def _set(line):
+    return {line[i:i + line_dedup.LENGTH] for i in range(max(1, len(line) - line_dedup.LENGTH + 1))}
+
+
+def test_repeats_equal_comparing_all_lines(spark):
+    r = random.Random(5)
+    words = [f"{a}{b}ß"[: r.randint(2, 3)] + str(r.randint(0, 99)) for a in "abcdé" for b in "xyz𝔘"]
+    lines = [" ".join(r.choices(words, k=r.randint(1, 60))) for _ in range(60)]
+    for line in lines[:30]:
+        at = r.randrange(len(line))
+        lines.append(line[:at] + "Q" + line[at + 1:])
+    r.shuffle(lines)
+    texts = ["\n".join(["", *lines[i:i + 4], " \t"]) + "\r" for i in range(0, len(lines), 4)]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, line long")
+    docs = docs.union(docs.limit(2))
+    found = {r.doc_id: r.repeated for r in line_dedup.repeated(docs).collect()}
+
+    sets, root = [_set(line.lower()) for line in lines], list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                root = [min(root[i], root[j]) if x in (root[i], root[j]) else x for x in root]
+    again = [i for i, x in enumerate(root) if x != i]
+    assert len(again) > 15
+    assert found == {d: [i % 4 + 1 for i in again if i // 4 == d] for d in range(len(texts))}
+
+
+def test_empty_table_gives_no_rows(spark):
+    assert line_dedup.repeated(spark.createDataFrame([], "doc_id long, text string")).collect() == []

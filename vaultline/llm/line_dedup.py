@@ -1,85 +1,169 @@
 """Removing lines that repeat, with small changes, anywhere in a corpus.
 
-A line's set is made of its character shingles: the characters from every start of a word on, and
-from every ideograph.  MinHash signatures come from one pass: hashes fall into bins, each bin
-keeps its least, and pairs of bins make the bands.  Lines that share a band are compared by the exact
-Jaccard similarity of their sets, and similar lines are united.  The first line of each component,
-by document and place, stays.
+A line's set is made of its character shingles, one from every character on.  MinHash signatures
+are cut into bands.  Lines that share a band are compared by the exact Jaccard similarity of their
+sets, and similar lines are united.  The first line of each component, by document and place, stays.
 
-All steps are built-in column functions.
+Signatures and comparisons run over Arrow batches; everything else is joins and groupings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 
 from .shingle_join import linked
 from .tables import hinted, kept
+from .words import range_hashes, scrambled, text_blocks
 
-#: Characters of a shingle.
+#: Characters of a shingle; a shorter line is one shingle.
 LENGTH = 12
-SHINGLE = rf"(?:(?<!\S)(?=\S)|(?=\p{{IsIdeographic}}))(?=(.{{1,{LENGTH}}}))"
-BAND_BITS = 3
-
-
-def _lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line`` and ``set`` (hash of the line) of every line with a word."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.lower(F.btrim("line", F.lit(" \t\r\x0b\f"))))
-    return lines.where("line <> ''").withColumn("set", F.xxhash64("line"))
-
-
-def _grams(line: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda x: F.xxhash64(x))))
-
-
-def _bands(grams: str) -> tuple[Column, Column]:
-    """Least hash of each bin of a sorted array of hashes, and the hashes of the bands made of these.
-
-    A band without any hash is left out.
+#: Lines with a similarity of 0.75 share one of the bands with a probability of 0.996.
+BANDS, ROWS = 10, 3
+_FACTORS = [np.uint32(scrambled(np.uint64([k + 1]))[0] >> np.uint64(32) | np.uint64(1)) for k in range(BANDS * ROWS)]
+
+
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, number in the text, start and end of every line with a word, without white space at its ends."""
+    breaks = np.flatnonzero(data == 10)
+    start = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+    end = np.sort(np.concatenate([offsets[1:], breaks]))
+    count = np.diff(np.searchsorted(breaks, offsets)) + 1
+    text = np.repeat(np.arange(len(count)), count)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    inside = np.flatnonzero((data != 32) & ((data < 9) | (data > 13)))
+    first, last = np.searchsorted(inside, start), np.searchsorted(inside, end) - 1
+    held = first <= last
+    return text[held], number[held], inside[first[held]], inside[last[held]] + 1
+
+
+def _shingles(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each line, its number of shingles, and the hashes of all shingles in order."""
+    hashed = range_hashes(data)
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first, after = np.searchsorted(characters, start), np.searchsorted(characters, end)
+    count = np.maximum(after - first - LENGTH + 1, 1)
+    at = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
+    to = np.minimum(at + LENGTH, np.repeat(after, count))
+    return hashed(start, end), count, hashed(characters[at], characters[to])
+
+
+def _bands(count: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Hashes of each line's bands, one row per line."""
+    if not len(count):
+        return np.zeros((0, BANDS), dtype=np.int64)
+    begin, short = np.cumsum(count) - count, (shingles >> np.uint64(32)).astype(np.uint32)
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(count), 1))
+    with np.errstate(over="ignore"):
+        for k, factor in enumerate(_FACTORS):
+            band = bands[:, k // ROWS]
+            band[:] = scrambled(band * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(short * factor, begin))
+    return bands.view(np.int64)
+
+
+def _signed(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no`` (from 0), ``set`` (hash of the line) and ``bands`` of every line with a word.
+
+    Of equal lines in a block only one has bands.  A text without such lines gives one row with null in their place.
     """
 
-    def bin_of(x: Column) -> Column:
-        return F.shiftright(x, 63 - BAND_BITS)
-
-    least = F.filter(grams, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(grams, i - 1))))
-    in_bands = F.transform(F.sequence(F.lit(-(1 << BAND_BITS) // 2), F.lit((1 << BAND_BITS) // 2 - 1)),
-                           lambda band: F.filter("least", lambda x: F.shiftright(x, 64 - BAND_BITS) == band))
-    bands = F.transform(F.filter(in_bands, lambda band: F.size(band) > 0), lambda band: F.xxhash64(band))
-    return least, F.when(F.size("least") > 0, bands)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, offsets in text_blocks(batch.column("text")):
+                text, number, start, end = _lines(data, offsets)
+                own, count, shingles = _shingles(data, start, end)
+                bands = _bands(count, shingles)
+                new = np.zeros(len(own), dtype=bool)
+                new[np.unique(own, return_index=True)[1]] = True
+                bare = np.setdiff1d(np.arange(len(offsets) - 1), text)
+                held = np.concatenate([[0], np.cumsum(np.where(new, BANDS, 0)), np.full(len(bare), new.sum() * BANDS)])
+                none = pa.nulls(len(bare), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(at + np.concatenate([text, bare]))),
+                     pa.concat_arrays([pa.array(number, pa.int64()), none]).cast(pa.int32()),
+                     pa.concat_arrays([pa.array(own.view(np.int64)), none]),
+                     pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.array(bands[new].ravel()))],
+                    ["doc_id", "line_no", "set", "bands"])
+
+    kind = dict(documents.dtypes)["doc_id"]
+    return documents.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, line_no int, set long, bands array<long>")
+
+
+def _spelled(documents: DataFrame) -> DataFrame:
+    """``set`` and ``line`` (bytes) of all lines; of equal lines in a block only one."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column("text")):
+                _, _, start, end = _lines(data, offsets)
+                own, new = np.unique(range_hashes(data)(start, end), return_index=True)
+                whole = data.tobytes()
+                spelled = [whole[a:b] for a, b in zip(start[new].tolist(), end[new].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(spelled, pa.binary())], ["set", "line"])
+
+    return documents.select("text").mapInArrow(rows, "set long, line binary")
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lines whose sets have a Jaccard similarity of ``percent`` or more."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, offsets in text_blocks(batch.column("both"), lower=False):
+                _, _, start, end = _lines(data, offsets)  # lines 2i and 2i + 1 make up pair i
+                _, count, value = _shingles(data, start, end)
+                line = np.repeat(np.arange(len(count)), count)
+                order = np.lexsort((line, value, line // 2))
+                line, value = line[order], value[order]
+                new = np.ones(len(line), dtype=bool)
+                new[1:] = (line[1:] != line[:-1]) | (value[1:] != value[:-1])
+                pair, value = line[new] // 2, value[new]
+                shared = (pair[1:] == pair[:-1]) & (value[1:] == value[:-1])
+                n = len(offsets) - 1
+                both = np.bincount(pair[1:][shared], minlength=n)
+                alike = both * 100 >= (np.bincount(pair, minlength=n) - both) * percent
+                yield batch.select(["a", "b"]).slice(at, n).filter(pa.array(alike))
+
+    left, right = (lines.select(F.col("set").alias(c), F.col("line").alias(f"of_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.concat("of_a", F.lit(b"\n"), "of_b").alias("both")).mapInArrow(rows, "a long, b long")
 
 
 def repeated(documents: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_lines`` (lines with a word) and ``repeated``, the numbers of lines to remove.
 
-    Lines are compared in lower case without white space at the ends; ``percent`` is the least Jaccard
-    similarity.  Line numbers count from 0.  A null or empty text has no lines; repeated rows count
-    as one document; an empty table gives an empty result; other columns are left out.
+    Lines are compared in lower case (A to Z) without white space at the ends; ``percent`` is the least
+    Jaccard similarity.  Line numbers count from 0.  A null or empty text has no lines; repeated rows
+    count as one document, as do all rows without ``doc_id``; an empty table gives an empty result; other columns are
+    left out.
     """
-    lines = _lines(documents)
-    least, bands = _bands("grams")
-    signed = lines.select("doc_id", "line_no", "set", _grams(F.col("line")).alias("grams"))
-    signed = signed.withColumn("least", least).select("doc_id", "line_no", "set", F.size("grams").alias("n"), bands.alias("bands"))
-    signed = kept(signed, "lines")
-    lists = signed.groupBy("set").agg(F.first("n").alias("n"), F.first("bands").alias("bands")).select(
-        F.explode("bands").alias("gram"), "set", "n", F.lit(0).alias("place"))
-    alone = Window.partitionBy("gram")
-    lists = kept(lists.withColumn("least", F.min("set").over(alone)).withColumn("most", F.max("set").over(alone))
-                 .where("least <> most").drop("least", "most"), "lists")
+    signed = kept(_signed(documents), "lines")
+    entries = signed.select(F.explode("bands").alias("gram"), "set")
+    shared = kept(entries.groupBy("gram").agg(F.min("set").alias("least"), F.max("set").alias("most"))
+                  .where("least <> most").select("gram"), "shared")
+    # Sizes are left to the exact comparison: each entry counts as a set of one.
+    lists = kept(entries.join(hinted(shared, 1_000_000), "gram").distinct().select(
+        "gram", "set", F.lit(1).alias("n"), F.lit(0).alias("place")), "lists")
     wanted = kept(lists.select("set").distinct(), "sets")
-    members = kept(lines.select("line", "set").join(hinted(wanted, 1_000_000), "set", "left_semi").groupBy("set").agg(
-        F.first("line").alias("line")).select("set", _grams(F.col("line")).alias("grams")), "members")
-    roots = linked(lists, lambda some: members.join(some, "set", "left_semi"), percent)
-    united = signed.select("doc_id", "line_no", F.col("set").alias("root")) if roots is None else signed.join(
-        roots, signed["set"] == roots["node"], "left").select("doc_id", "line_no", F.coalesce("root", "set").alias("root"))
-    united = kept(united.distinct(), "united")
-    first = united.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    marked = united.join(first, "root").select("doc_id", F.when(
-        F.col("first") != F.struct("doc_id", "line_no"), F.col("line_no")).alias("again"))
-    counts = marked.groupBy("doc_id").agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list("again")).alias("repeated"))
-    return documents.select("doc_id").distinct().join(counts, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
-        F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
+    lines = kept(_spelled(documents).join(hinted(wanted, 1_000_000), "set", "left_semi").dropDuplicates(["set"]), "spelled")
+    roots = linked(lists, lambda pairs: _similar(pairs, lines, percent), percent)
+
+    united = signed.select("doc_id", "line_no", "set").distinct()
+    if roots is not None:
+        united = united.join(hinted(roots.select(F.col("node").alias("set"), "root"), 1_000_000), "set", "left")
+        united = united.select("doc_id", "line_no", F.coalesce("root", "set").alias("root"))
+    else:
+        united = united.withColumnRenamed("set", "root")
+    united = kept(united, "united")
+    place = F.struct("doc_id", "line_no")
+    first = kept(united.where("root IS NOT NULL").groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                 .where("n > 1").drop("n"), "first")
+    again = F.when(F.col("first") != place, F.col("line_no"))
+    return united.join(hinted(first, 1_000_000), "root", "left").groupBy("doc_id").agg(
+        F.count("line_no").alias("n_lines"), F.array_sort(F.collect_set(again)).alias("repeated"))
 
 
 def without_repeats(documents: DataFrame, percent: int = 75) -> DataFrame:

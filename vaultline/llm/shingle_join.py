@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .components import components
 from .tables import hinted, kept, least_of
@@ -178,11 +178,11 @@ def _similar(pairs: DataFrame, members: Callable[[DataFrame], DataFrame], percen
         both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b")
 
 
-def linked(lists: DataFrame, members: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
+def linked(lists: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """``node`` and ``root`` of all sets that are similar to another; None if there are none.
 
-    ``lists`` are the index entries as of :func:`postings`.  ``members`` gives ``set`` and ``grams``, one row
-    each, of the sets in a table; only sets of candidate pairs are asked for.
+    ``lists`` are the index entries as of :func:`postings`.  ``similar`` keeps those of a table of candidate
+    pairs (``a`` and ``b``) whose sets are similar enough.
     """
     spark = lists.sparkSession
     block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))
@@ -194,8 +194,10 @@ def linked(lists: DataFrame, members: Callable[[DataFrame], DataFrame], percent:
         else:
             rows = rows.join(roots, rows["set"] == roots["node"], "left").drop("node").withColumn("root", F.coalesce("root", "set"))
         if turn < LEADER_ROUNDS:
-            leader = F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set", "root", F.col("n").alias("m"), F.col("place").alias("at")))
-            candidates = rows.withColumn("leader", leader.over(Window.partitionBy("gram", "block"))).select(
+            # Aggregated before the shuffle and joined back, so that a long list isn't one task's work.
+            leaders = rows.groupBy("gram", "block").agg(F.min(F.struct(
+                F.xxhash64("set", F.lit(turn)), "set", "root", F.col("n").alias("m"), F.col("place").alias("at"))).alias("leader"))
+            candidates = rows.join(leaders, ["gram", "block"]).select(
                 "*", F.col("leader.m"), F.col("leader.at"), F.col("leader.set").alias("other"), F.col("leader.root").alias("its"))
         else:
             near = rows.select("gram", F.col("block").alias("its_block"), F.col("set").alias("other"), F.col("root").alias("its"),
@@ -205,7 +207,7 @@ def linked(lists: DataFrame, members: Callable[[DataFrame], DataFrame], percent:
                 near, ["gram", "its_block"])
         candidates = candidates.where((F.col("root") != F.col("its")) & _possible(percent))
         pairs = kept(_pairs(candidates).join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = kept(_similar(pairs, members, percent), "links")
+        links = kept(similar(pairs), "links")
         if links.isEmpty():
             if turn < LEADER_ROUNDS:
                 tried = tried.union(pairs)
@@ -246,7 +248,7 @@ def joined(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
         return documents.select("doc_id", "text").join(texts, "doc_id", "left_semi").mapInArrow(
             contents, "set long, grams array<long>").dropDuplicates(["set"])
 
-    roots = linked(lists, members, percent)
+    roots = linked(lists, lambda pairs: _similar(pairs, members, percent), percent)
     of_set = classes.select(F.col("set").alias("node"), "doc_id")
     if roots is not None:
         of_set = of_set.join(roots, "node", "left")

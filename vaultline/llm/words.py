@@ -6,7 +6,7 @@ Each word gets a 64-bit hash of its bytes; hashes are equal on every executor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,35 +58,51 @@ class Words:
         return np.bincount(self.text, minlength=self.texts)
 
 
-def _split(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
-    if lower:
-        data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+def range_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that gives a 64-bit hash of the bytes in each range."""
+    up, down = _power(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+
+    def hashed(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return scrambled((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+    return hashed
+
+
+def _split(data: np.ndarray, offsets: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
     first = np.zeros(len(data) + 1, dtype=bool)  # a text starts here, so a word can't run on
     first[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | first[1:])) + 1
-    up, down = _power(len(data))
-    with np.errstate(over="ignore"):
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-        hashed = scrambled((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
     text = np.searchsorted(offsets, start, side="right") - 1
-    return Words(len(offsets) - 1, data, text, start, end, hashed)
+    return Words(len(offsets) - 1, data, text, start, end, range_hashes(data)(start, end))
 
 
-def word_blocks(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, Words]]:
-    """Yield the number of the first text and the words of each block; null counts as empty.
+def text_blocks(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield the number of the first text, the bytes of all texts and their offsets, block by block; null counts as empty.
 
-    ``lower`` turns A to Z into a to z first.
+    ``lower`` turns A to Z into a to z.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     buffers = texts.buffers()
     offsets = np.frombuffer(buffers[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] else np.zeros(0, dtype=np.uint8)
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
-        yield at, _split(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], lower)
+        block = data[offsets[at] : offsets[to]]
+        if lower:
+            block = np.where((block >= 65) & (block <= 90), block + 32, block).astype(np.uint8)
+        yield at, block, offsets[at : to + 1] - offsets[at]
         at = to
+
+
+def word_blocks(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, Words]]:
+    """Yield the number of the first text and the words of each block of :func:`text_blocks`."""
+    for at, data, offsets in text_blocks(texts, lower):
+        yield at, _split(data, offsets)
