@@ -71,6 +71,17 @@ class _Encoder:
             yield at, ids, per_text
 
 
+#: The encoder of this Python worker: later tasks find the words of earlier ones.
+_encoders: dict[str, _Encoder] = {}
+
+
+def _encoder(tokenizer: str) -> _Encoder:
+    if tokenizer not in _encoders:
+        _encoders.clear()
+        _encoders[tokenizer] = _Encoder(tokenizer)
+    return _encoders[tokenizer]
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, encoding: str = "dictionary",
                  row_group_bytes: int = 32 << 20, page_bytes: int = 256 << 10) -> None:
     """Encode ``text`` of every document, append ``end_id`` and write the files.
@@ -83,7 +94,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
         tokenizer = documents.sparkSession.sparkContext.broadcast(f.read())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file, before = _Encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, file, before = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at, ids, lengths in encoder.encode(batch.column("text"), end_id):
                 ends = np.cumsum(lengths)
