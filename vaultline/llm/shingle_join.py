@@ -115,9 +115,8 @@ def postings(documents: DataFrame, size: int, percent: int, common: tuple[np.nda
                 if len(grams):
                     place = np.minimum(np.searchsorted(grams, value), len(grams) - 1)
                     often = np.where(grams[place] == value, met[place], 0)
-                if often.any():
-                    order = np.lexsort((value, often, text))
-                    text, value = text[order], value[order]
+                order = np.lexsort((value, often, text))  # in every block, as all sets must follow one order
+                text, value = text[order], value[order]
                 n = count[text]
                 start = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])) if len(text) else text
                 place = np.arange(len(text)) - np.repeat(start, n[start])
