@@ -1,8 +1,8 @@
 """Finding passages of benchmark items in training texts, edited copies included.
 
-Word n-grams of the items that are rare in the corpus serve as seeds.  Where a text holds a seed,
-the words around it are aligned with the item by Smith-Waterman local alignment, which tolerates
-changed, missing and added words.
+All word n-grams of the items serve as seeds.  Where a text holds a seed, the words around it are
+aligned with the item by Smith-Waterman local alignment, which tolerates changed, missing and added
+words.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from .words import Words, scrambled, word_blocks
 
 #: Items that are looked for in one pass over the corpus; more take further passes.
 ITEMS_AT_ONCE = 20_000
-#: Of each run of so many neighbouring n-grams of an item, the rarest is a seed.
-SEED_RUN = 4
 
 
 def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +72,6 @@ def _windows(places: np.ndarray, length: int, count: int) -> Iterator[tuple[int,
 
 
 def _found(documents: DataFrame, items: list, size: int, share: float) -> DataFrame:
-    spark = documents.sparkSession
     spelled, gram_of, gram = [], [], []
     for at, words in word_blocks(pa.array([r["text"] for r in items], pa.string())):
         ends = np.cumsum(words.per_text())
@@ -83,35 +80,11 @@ def _found(documents: DataFrame, items: list, size: int, share: float) -> DataFr
         gram_of.append(words.text[start] + at)
         gram.append(hashes)
     owner, hashes = np.concatenate(gram_of), np.concatenate(gram)
-    every = spark.sparkContext.broadcast(np.unique(hashes))
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = _Seeds(every.value)
-        met = np.zeros(len(every.value), dtype=np.int64)
-        for batch in batches:
-            for _, words in word_blocks(batch.column("text")):
-                start, own = _grams(words, size)
-                at, seed = seeds.find(own)
-                once = np.unique(np.stack([words.text[start[at]], seed]), axis=1)[1]
-                met += np.bincount(once, minlength=len(met))
-        used = np.flatnonzero(met)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(met[used])], ["gram", "texts"])
-
-    texts = np.zeros(len(every.value), dtype=np.int64)
-    for row in documents.select("text").mapInArrow(counted, "gram long, texts long").groupBy("gram").agg(
-            F.sum("texts").alias("texts")).toLocalIterator():  # one row per n-gram of these items at most
-        texts[row["gram"]] = row["texts"]
-
-    seeds = set()
-    frequency = texts[np.searchsorted(every.value, hashes)]
-    for i in np.unique(owner).tolist():
-        own = np.arange(*np.searchsorted(owner, [i, i + 1]))
-        for at in range(max(1, len(own) - SEED_RUN + 1)):
-            run = own[at : at + SEED_RUN]
-            seeds.add((int(hashes[run[np.argmin(frequency[run])]]), i))
-    chosen = sorted(seeds)
-    table = (np.array([h for h, _ in chosen], dtype=np.uint64), np.array([i for _, i in chosen], dtype=np.int64))
-    shared = spark.sparkContext.broadcast((*table, spelled, [r["item_id"] for r in items]))
+    order = np.lexsort((owner, hashes))
+    owner, hashes = owner[order], hashes[order]
+    new = np.ones(len(owner), dtype=bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+    shared = documents.sparkSession.sparkContext.broadcast((hashes[new], owner[new], spelled, [r["item_id"] for r in items]))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, items_of, spelled, names = shared.value
@@ -158,8 +131,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 4, shar
 
     ``score`` is the alignment score over the item's number of words, at least ``share``; ``end_word``
     is the number of words up to the passage's end.  Words are compared in lower case (A to Z).
-    Items of fewer than ``size`` words, or null, can't be found.  Repeated rows give repeated
-    findings; an empty table gives none; other columns are left out.
+    A copy needs ``size`` unchanged words in a row; items of fewer words, or null, can't be found.
+    Repeated rows give repeated findings; an empty table gives none; other columns are left out.
     """
     wanted = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     blocks = wanted.count() // ITEMS_AT_ONCE + 1
