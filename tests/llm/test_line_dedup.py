@@ -14,6 +14,14 @@ def test_first_of_similar_lines_stays(spark):
     assert found == {0: (2, []), 1: (2, [1]), 2: (0, []), 3: (0, []), 4: (1, [0])}
 
 
+def test_short_lines_with_one_changed_character_repeat(spark):
+    lines = ["Subscribe to our newsletter for updates!", "Subscribe to our newsletter for updates.",
+             "All rights reserved by the shop since 2019", "All rights reserved by thy shop since 2019",
+             "Click here to read the whole story now", "Nothing in this line stands in another one"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated(docs).collect() if r.repeated} == {1, 3}
+
+
 def _set(line):
     return {line[i:i + line_dedup.LENGTH] for i in range(max(1, len(line) - line_dedup.LENGTH + 1))}
 

@@ -19,8 +19,9 @@ from .shingle_join import linked
 from .tables import hinted, kept
 from .words import range_hashes, scrambled, text_blocks
 
-#: Characters of a shingle; a shorter line is one shingle.
-LENGTH = 12
+#: Characters of a shingle; a shorter line is one shingle.  At a similarity of 0.75, lines from 39 characters on
+#: still link after one changed character.
+LENGTH = 5
 #: Lines with a similarity of 0.75 share one of the bands with a probability of 0.996.
 BANDS, ROWS = 10, 3
 _FACTORS = [np.uint32(scrambled(np.uint64([k + 1]))[0] >> np.uint64(32) | np.uint64(1)) for k in range(BANDS * ROWS)]
