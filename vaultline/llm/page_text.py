@@ -5,12 +5,13 @@ are aligned one after the other into a wrapper, a union-free regular expression.
 follows itself becomes a repeated group, blocks that only some pages have become optional, and
 where texts differ a text slot takes their place.  What stays constant is the host's template.
 
-The wrapper's slots that lie in an article, or else in no menu, header, footer or the like, are the
-main text, and every page of the host is read by them.
+The main text of a page is its article.  A page without one is read by what lies in no menu, header,
+footer or the like and isn't template.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -38,7 +39,7 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal "
     "nav navbar navigation newsletter notice notices popup promo related reply replies share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
-#: Most pages' texts that must agree before a text outside the article counts as template.
+#: Pages of different main text that must agree before a text outside the article counts as template.
 TEMPLATE_PAGES = 5
 #: Longest run of blocks that is recognised as repeated.
 LONGEST_GROUP = 6
@@ -88,8 +89,27 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
     yield from ended()
 
 
-#: One element of a wrapper: path, constant text or None for a slot, optional, repeated, pages.
-Part = tuple[str, "str | None", bool, bool, int]
+ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?=/|$)")
+
+
+def main_text(found: list[tuple[str, str]], template: frozenset[str] = frozenset()) -> str:
+    """Main text of a page from its blocks; ``template`` are paths to leave out if it has no article."""
+    usable = [(path, text) for path, text in found if "!" not in path]
+    inside = [text for path, text in usable if ARTICLE.search(path)]
+    return "\n".join(inside or [text for path, text in usable if "header" not in path.split("/") and path not in template])
+
+
+#: One element of a wrapper: path, constant text or None for a slot, optional, repeated, and hashes of
+#: the main texts of its pages, :data:`TEMPLATE_PAGES` at most.  Copies of a page count once.
+Part = tuple[str, "str | None", bool, bool, tuple[int, ...]]
+
+
+def _page(found: list[tuple[str, str]]) -> tuple[int, ...]:
+    return (int.from_bytes(hashlib.blake2b(main_text(found).encode(), digest_size=8).digest(), "big", signed=True),)
+
+
+def _pages(a: tuple[int, ...], b: tuple[int, ...]) -> tuple[int, ...]:
+    return a if a == b or len(a) >= TEMPLATE_PAGES else tuple(sorted({*a, *b})[:TEMPLATE_PAGES])
 
 
 def _folded(parts: list[Part]) -> list[Part]:
@@ -101,7 +121,7 @@ def _folded(parts: list[Part]) -> list[Part]:
             if [p[0] for p in out[-n:]] == [p[0] for p in out[-2 * n : -n]]:
                 for i in range(n):
                     a, b = out[-2 * n + i], out[-n + i]
-                    out[-2 * n + i] = (a[0], a[1] if a[1] == b[1] else None, a[2] or b[2], True, a[4])
+                    out[-2 * n + i] = (a[0], a[1] if a[1] == b[1] else None, a[2] or b[2], True, _pages(a[4], b[4]))
                 del out[-n:]
                 break
     return out
@@ -117,7 +137,7 @@ def merged(wrapper: list[Part], other: list[Part]) -> list[Part]:
     out: list[Part] = []
     for kind, a, b, c, d in same:
         if kind == "equal":
-            out += [(x[0], x[1] if x[1] == y[1] else None, x[2] or y[2], x[3] or y[3], x[4] + y[4])
+            out += [(x[0], x[1] if x[1] == y[1] else None, x[2] or y[2], x[3] or y[3], _pages(x[4], y[4]))
                     for x, y in zip(wrapper[a:b], other[c:d])]
         else:
             out += [(*x[:2], True, *x[3:]) for x in [*wrapper[a:b], *other[c:d]]]
@@ -130,21 +150,16 @@ def expression(wrapper: list[Part]) -> str:
                     for path, text, optional, repeated, _ in wrapper)
 
 
-def content_paths(wrapper: list[Part]) -> list[str]:
-    """Paths whose texts are main text."""
-    usable = [p for p in wrapper if "!" not in p[0]]
-    inside = [p for p in usable if re.search(r"(^|/)(article|main)(/|$)", p[0])]
-    if not inside:
-        outside_header = [p for p in usable if "header" not in p[0].split("/")]
-        inside = [p for p in outside_header if p[1] is None or p[4] < TEMPLATE_PAGES]
-    return sorted({p[0] for p in inside})
+def template_paths(wrapper: list[Part]) -> list[str]:
+    """Paths whose texts are the same on all pages that have them, and on enough different ones."""
+    return sorted({p[0] for p in wrapper} - {p[0] for p in wrapper if p[1] is None or len(p[4]) < TEMPLATE_PAGES})
 
 
 def _host() -> Column:
     return F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
-_PARTS = "array<struct<path:string,text:string,optional:boolean,repeated:boolean,pages:long>>"
+_PARTS = "array<struct<path:string,text:string,optional:boolean,repeated:boolean,pages:array<long>>>"
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -154,7 +169,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
         found: dict[str, list[Part]] = {}
         for frame in frames:
             for host, page in zip(frame["host"], frame["html"]):
-                own = _folded([(path, text, False, False, 1) for path, text in blocks(page)])
+                read = list(blocks(page))
+                own = _folded([(path, text, False, False, of) for of in [_page(read)] for path, text in read])
                 found[host] = merged(found.get(host, []), own)
         if found:
             yield pd.DataFrame({"host": list(found), "wrapper": list(found.values())})
@@ -162,7 +178,7 @@ def wrappers(pages: DataFrame) -> DataFrame:
     def joined(frame: pd.DataFrame) -> pd.DataFrame:
         whole: list[Part] = []
         for parts in frame["wrapper"]:
-            whole = merged(whole, [(p["path"], p["text"], p["optional"], p["repeated"], p["pages"]) for p in parts])
+            whole = merged(whole, [(p["path"], p["text"], p["optional"], p["repeated"], tuple(p["pages"])) for p in parts])
         return pd.DataFrame({"host": frame["host"].iloc[:1], "wrapper": [whole]})
 
     kind = f"host string, wrapper {_PARTS}"
@@ -174,22 +190,21 @@ def wrappers(pages: DataFrame) -> DataFrame:
 def main_texts(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of ``html``, to every page: its blocks joined by line feeds.
 
-    Pages are grouped by the host of ``url``; pages without one form a group.  Null or empty html
+    Pages are grouped by the host of ``url``; each page without one is read by itself.  Null or empty html
     gives an empty text.  Repeated rows are kept, an empty table stays empty, and a column called
     ``text`` is replaced.
     """
 
     @F.pandas_udf("array<string>")
-    def chosen(parts: pd.Series) -> pd.Series:
-        return parts.map(lambda own: content_paths(
-            [(p["path"], p["text"], p["optional"], p["repeated"], p["pages"]) for p in own]))
+    def constant(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda own: template_paths(
+            [(p["path"], p["text"], p["optional"], p["repeated"], tuple(p["pages"])) for p in own]))
 
     @F.pandas_udf("string")
     def read(page: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([
-            "\n".join(text for path, text in blocks(one) if path in wanted)
-            for one, wanted in zip(page, (frozenset(() if p is None else p) for p in paths))])
+        return pd.Series([main_text(list(blocks(one)), frozenset(() if p is None else p)) for one, p in zip(page, paths)])
 
-    content = kept(wrappers(pages).select(F.col("host").alias("__host"), chosen("wrapper").alias("__paths")), "wrappers")
-    return pages.withColumn("__of", _host()).join(hinted(content), F.col("__of") == F.col("__host"), "left").select(
+    template = kept(wrappers(pages.where(_host() != "")).select(
+        F.col("host").alias("__host"), constant("wrapper").alias("__paths")), "wrappers")
+    return pages.withColumn("__of", _host()).join(hinted(template), F.col("__of") == F.col("__host"), "left").select(
         *[f"`{c}`" for c in pages.columns if c.lower() != "text"], read("html", "__paths").alias("text"))
