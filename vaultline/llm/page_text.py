@@ -33,12 +33,17 @@ EMPTY = frozenset("area base col embed hr input link meta param source track".sp
 #: Elements that end where the next of the same name starts.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-#: Elements, and parts of class, id and role names, that hold no main text.
-ASIDE = frozenset("nav footer aside form button menu dialog head".split())
+#: Elements that hold no main text.
+ASIDE = frozenset("nav footer aside button menu dialog head".split())
+#: Class, id and role names of such elements that may hold articles of their own.
+LIST_NAMES = frozenset("comment comments reply replies related related-posts".split())
+#: Further class, id and role names without main text, unless the page's article lies inside.
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal "
-    "nav navbar navigation newsletter notice notices popup promo related reply replies share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies cookie-banner cookie-notice footer "
+    "main-nav menu modal nav navbar navigation newsletter notice notices popup promo share share-buttons sharing sidebar "
+    "site-footer site-nav social sponsor sponsored subscribe toolbar widget".split())
+#: Elements whose names say nothing about the text inside.
+WHOLE = frozenset("html body main article".split())
 #: Pages of different main text that must agree before a text outside the article counts as template.
 TEMPLATE_PAGES = 5
 #: Longest run of blocks that is recognised as repeated.
@@ -46,9 +51,15 @@ LONGEST_GROUP = 6
 
 
 def _step(name: str, attributes: str) -> str:
-    """Path step of an element: its name, and ``!`` if it holds no main text."""
-    words = {w for m in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if "=" in attributes else ()
-    return f"{name}!" if name in ASIDE or not ASIDE_NAMES.isdisjoint(words) else name
+    """Path step of an element: its name, with ``!`` if it holds no main text, or ``?`` if it only may around an article."""
+    if name in ASIDE:
+        return f"{name}!"
+    if name in WHOLE:
+        return name
+    names = {w for m in NAMED.findall(attributes) for w in m.lower().strip("\"'").split()} if "=" in attributes else frozenset()
+    if not LIST_NAMES.isdisjoint(names):
+        return f"{name}!"
+    return f"{name}?" if name == "form" or not ASIDE_NAMES.isdisjoint(names) else name
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str]]:
@@ -93,10 +104,31 @@ ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?=/|$)")
 
 
 def main_text(found: list[tuple[str, str]], template: frozenset[str] = frozenset()) -> str:
-    """Main text of a page from its blocks; ``template`` are paths to leave out if it has no article."""
-    usable = [(path, text) for path, text in found if "!" not in path]
-    inside = [text for path, text in usable if ARTICLE.search(path)]
-    return "\n".join(inside or [text for path, text in usable if "header" not in path.split("/") and path not in template])
+    """Main text of a page from its blocks; ``template`` are paths to leave out if it has no article.
+
+    An article inside a form or an element named like an aside counts if it is longer than the text
+    outside, and so does a form that holds most of a page without an article.
+    """
+    inside, around, outside, with_form = [], [], [], []
+    for path, text in found:
+        if "!" in path:
+            continue
+        article = ARTICLE.search(path)
+        if article:
+            if "?" not in path[article.end() :]:
+                (around if "?" in path else inside).append(text)
+        elif "header" not in path.split("/") and path not in template:
+            if "?" not in path:
+                outside.append(text)
+            if "?" not in path.replace("form?", "form"):
+                with_form.append(text)
+    if not inside:
+        length = sum(map(len, outside))
+        if sum(map(len, around)) > length:
+            inside = around
+        else:
+            inside = with_form if sum(map(len, with_form)) > 2 * length else outside
+    return "\n".join(inside)
 
 
 #: One element of a wrapper: path, constant text or None for a slot, optional, repeated, and hashes of
