@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vaultline.sources.store import work_root
 
-from . import decontamination, language_model, line_dedup, mixing, page_text, personal_data, quality, sharding, shingle_join, token_files
+from . import (
+    decontamination, hard_negatives, language_model, lexical_search, line_dedup, mixing, notices, page_text, personal_data, quality,
+    sharding, shingle_join, token_files,
+)
 from .tables import kept
 
 
@@ -96,3 +99,31 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that say much the same as an earlier line of the corpus."""
     return line_dedup.repeated(_table(spark, folder, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and each of its 5 nearest of one label, the 10 nearest of other labels in its window.
+
+    Every seventh vector gets the next label first, so that some neighbours carry a wrong one.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mined(_table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that rank highest for each benchmark item."""
+    return lexical_search.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), best=10)
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document: places, labels and how close the best wording comes."""
+    found = notices.scanned(_table(spark, folder, "documents"))
+    words, base, near = F.col("phrases.word"), F.col("phrases.label"), F.col("notices.label")
+    closeness = F.array_max(F.transform("notices", lambda n: 1 - n["edits"] / F.greatest(n["end"] - n["start"], n["edits"], F.lit(1))))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, near)), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(closeness, F.lit(0.0))).alias("score"),
+        F.to_json("notices").alias("notices"))
