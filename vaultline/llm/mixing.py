@@ -74,7 +74,7 @@ def queued(documents: DataFrame, size: str | None = None, weights: tuple[int, ..
     inside = Window.partitionBy(*queue).orderBy("turn", F.xxhash64("row")).rowsBetween(Window.unboundedPreceding, 0)
     begin = F.col("start") + F.col("upto") - F.col("size")
     turns = F.transform(F.array(*map(F.lit, range(most))), lambda lap: F.struct(
-        ((lap * F.col("source_size") + begin + F.col("size")) / F.col("target")).alias("finish"),
+        ((lap * F.col("source_size") + begin + F.col("size")) / F.nullif("target", F.lit(0.0))).alias("finish"),
         F.least("size", F.greatest(
             F.lit(0), F.round("target").cast("long") - lap * F.col("source_size") - begin)).cast("long").alias("taken")))
     return (
