@@ -7,6 +7,9 @@ time give the load timestamp.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +40,12 @@ def feed_of_path(path: Column) -> Column:
 def system_of_path(path: Column) -> Column:
     """'<system>' part of a delivery path (webshop, roadshow or misc)."""
     return F.regexp_extract(path, r"^(?:.*/)?ldts/([^/]+)/", 1)
+
+
+def load_time(path: str) -> dt.datetime | None:
+    """Load timestamp of one path, as :func:`delivery_ldts` gives it for a column."""
+    found = re.search(_STAMP, path)
+    try:
+        return dt.datetime.strptime(found[2] + found[3], "%Y%m%d%H%M%S") if found else None
+    except ValueError:
+        return None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # characters that are neither ';' nor '\', or a backslash escape of any
 # character (a lone trailing backslash is kept as text).  The possessive
 # quantifiers keep the matcher from recursing, whatever a field's length.
-_FIELD_PATTERN = r";((?:[^;\\]++|\\.|\\$)*+)"
+_FIELD_PATTERN = r"(?s);((?:[^;\\]++|\\.|\\\z)*+)"
 
 
 def blank_to_null(c: Column) -> Column:
@@ -31,14 +31,14 @@ def to_decimal(c: Column, precision: int, scale: int) -> Column:
 def split_escaped(line: Column) -> Column:
     r"""Split a raw line at every ';' not escaped by a backslash.
 
-    Inside a field '\;' becomes ';' and '\\\\' becomes '\\'; a field that is
-    exactly '\\N' becomes NULL.  Blanks are kept.  An empty line gives one
+    Inside a field '\;' becomes ';' and '\\\\' becomes '\\', and an escaped line
+    break loses its backslash; a field that is exactly '\\N' becomes NULL.  Blanks are kept.  An empty line gives one
     empty field.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda x: F.when(x == F.lit("\\N"), F.lit(None).cast("string")).otherwise(
-            F.regexp_replace(x, r"\\([;\\])", "$1")
+            F.regexp_replace(x, r"\\([;\\\n\r])", "$1")
         ),
     )

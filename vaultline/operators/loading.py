@@ -124,7 +124,8 @@ def typed_load(raw: DataFrame, spec: FeedSpec) -> DataFrame:
       and a non-empty value that does not convert fails the type check;
     * the key check fails when a part of the required key is NULL;
     * the duplicate check passes only the lowest ``(rsrc, row_number)`` among
-      rows of equal ``ldts`` and duplicate key, NULL equal to NULL.
+      rows of equal ``ldts`` and duplicate key, NULL equal to NULL;
+    * both read the typed values, so a key part that does not convert is missing.
 
     Copies of a landed row (equal ``file_name`` and ``row_number``) are equal
     in every column, so they share a duplicate group and sit next to each
@@ -135,7 +136,8 @@ def typed_load(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """
     # Only the window's keys are computed before its shuffle; typing and the
     # raw-row text run after it, spread over the shuffle partitions.
-    dup_parts = {f"_d{i}": blank_to_null(F.col(k)) for i, k in enumerate(spec.dup_key)}
+    kinds = {f.name: f for f in spec.fields}
+    dup_parts = {f"_d{i}": kinds[k].typed(blank_to_null(F.col(k))) for i, k in enumerate(spec.dup_key)}
     keyed = raw.select("*", delivery_ldts(F.col("file_name")).alias("ldts"), *[c.alias(n) for n, c in dup_parts.items()])
     w = Window.partitionBy("ldts", *dup_parts).orderBy("file_name", "row_number")
     ranked = keyed.withColumns({
@@ -154,10 +156,9 @@ def typed_load(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         if f.kind != "text"
     ]
     failed_types = F.array_compact(F.array(*type_failures)) if type_failures else F.array().cast("array<string>")
-    # the key check reads the delivered text: an unparsable key part is a type error, not a missing key
     key_ok = F.lit(True)
     for k in spec.key:
-        key_ok = key_ok & text[k].isNotNull()
+        key_ok = key_ok & kinds[k].typed(text[k]).isNotNull()
     checked = ranked.select(
         *typed_cols,
         "ldts",

@@ -2,10 +2,10 @@
 
 The snapshot tables have one row per day, so they are bounded by the length
 of the calendar, not by the data; joins against them are broadcast.  A PIT
-row points each hub key, at each reporting snapshot, at the load time of
-the satellite version valid then.  As-of lookups use the satellite's
-validity intervals (``lead`` over the key's versions) joined to the
-broadcast snapshots, never a range self-join of a history.
+row points each key, at each reporting snapshot, at the load time of the
+version valid then.  Other as-of lookups use a history's validity intervals
+(``lead`` over the key's versions) joined to the broadcast snapshots, never
+a range self-join of a history.
 """
 
 from __future__ import annotations
@@ -100,30 +100,33 @@ def as_of(history: DataFrame, key: str, snapshots: DataFrame) -> DataFrame:
 
 
 def pit(
-    hub: DataFrame,
+    base: DataFrame,
     hk: str,
-    bk: str,
-    satellites: dict,
+    bks: list[str],
+    histories: dict,
     snapshots: DataFrame,
-    dim_key: str,
+    dim_key: str | None = None,
 ) -> DataFrame:
-    """Point-in-time table: one row per hub key and snapshot with hub ``ldts <= sdts``.
+    """Point-in-time table: one row per key of ``base`` and snapshot with the key's ``ldts <= sdts``.
 
-    ``satellites`` maps the satellite name to its DataFrame (keyed by ``hk``);
-    ``ldts_<name>`` is the newest ``ldts <= sdts`` of the key there, else the
-    ghost time.  A multi-active satellite contributes its distinct
-    ``(hk, ldts)`` only, so it never fans the PIT out.
+    ``histories`` maps a name to rows with ``hk`` and ``ldts``; ``ldts_<name>`` is the key's newest
+    ``ldts <= sdts`` there, else the ghost time.  The key and the load times of all its histories
+    meet in one grouping, which holds at most one time per delivery and history; each snapshot then
+    looks up its pointers there.  Work thus grows with the versions read and the rows written.
     """
-    base = hub.select(hk, bk, F.col("ldts").alias("_hub_ldts")).join(
-        F.broadcast(snapshots.select("sdts")), F.col("_hub_ldts") <= F.col("sdts")
-    )
-    out = base.select("sdts", bk, hk)
-    for name, sat in satellites.items():
-        found = as_of(sat.select(hk, "ldts"), hk, snapshots).withColumnRenamed("ldts", f"ldts_{name}")
-        out = out.join(found, [hk, "sdts"], "left")
-    cols = ["sdts", bk, hk, dimension_key(F.col(bk), F.col("sdts")).alias(dim_key)]
-    cols += [F.coalesce(F.col(f"ldts_{n}"), beginning_of_time()).alias(f"ldts_{n}") for n in satellites]
-    return out.select(*cols)
+    times = base.select(hk, F.struct(*bks).alias("_key"), F.col("ldts").alias("_born"), F.lit("").alias("_name"), "ldts")
+    for name, rows in histories.items():
+        times = times.unionByName(rows.select(hk, F.lit(name).alias("_name"), "ldts"), allowMissingColumns=True)
+    keys = times.groupBy(hk).agg(
+        F.max("_key").alias("_key"), F.min("_born").alias("_born"),
+        *[F.collect_set(F.when(F.col("_name") == name, F.col("ldts"))).alias(f"_{name}") for name in histories])
+    days = snapshots.agg(F.collect_list("sdts").alias("_days"))
+    rows = keys.where(F.col("_born").isNotNull()).crossJoin(F.broadcast(days)).withColumn(
+        "sdts", F.explode(F.filter("_days", lambda s: s >= F.col("_born"))))
+    dimension = [dimension_key(F.col(f"_key.{bks[0]}"), F.col("sdts")).alias(dim_key)] if dim_key else []
+    pointers = [F.coalesce(F.array_max(F.filter(f"_{n}", lambda t: t <= F.col("sdts"))), beginning_of_time()).alias(f"ldts_{n}")
+                for n in histories]
+    return rows.select("sdts", *[F.col(f"_key.{b}").alias(b) for b in bks], hk, *dimension, *pointers)
 
 
 def restrict_to_snapshots(df: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -25,20 +25,14 @@ VAULT_KEYS = {
     "product_type_ref_sat": ["product_type_nk", "ldts"],
     "delivery_adherence_ref_sat": ["category_deliveryadherence_nk", "ldts"],
     **{name: [M.HUBS[h].bk, "ldts"] for name, (_, h, _k) in M.STATUS_FULL.items()},
-    "order_position_ws_status": ["position_bk", "order_bk", "ldts"],
+    **{name: [*[r.bk for r in M.LINKS[p.link].roles], "ldts"] for name, p in {**M.PAIR_STATUS_FULL, **M.PAIR_STATUS_PARTIAL}.items()},
     "delivery_adherence_status": ["category_deliveryadherence_nk", "ldts"],
     **{name: [M.HUBS[h].bk] for name, (_, h, _k) in M.STATUS_PARTIAL.items()},
     "order_rs_tracking": ["order_bk", "ldts"],
     "order_customer_rs_tracking": ["order_bk", "customer_bk", "ldts"],
-    "order_customer_ws_effectivity": ["order_bk", "customer_bk", "ldts"],
-    "order_customer_rs_effectivity": ["order_bk", "customer_bk", "ldts"],
-    "order_associationpartner_rs_effectivity": ["order_bk", "associationpartner_bk", "ldts"],
-    "position_product_ws_effectivity": ["position_bk", "product_bk", "ldts"],
-    "product_productcategory_ws_effectivity": ["product_bk", "productcategory_bk", "ldts"],
-    "customer_associationpartner_ws_effectivity": ["customer_bk", "associationpartner_bk", "ldts"],
-    "associationpartner_customer_ws_effectivity": ["associationpartner_bk", "customer_bk", "ldts"],
-    "deliveryadress_customer_ws_effectivity": ["customer_bk", "deliveryadress_bk", "ldts"],
-    **{name: [M.HUBS[h].bk, "sdts"] for name, (h, _d, _s) in M.PITS.items()},
+    **{name: [*[r.bk for r in M.LINKS[p.link].roles], "ldts"]
+       for name, p in {**M.EFFECTIVITY_FULL, **M.EFFECTIVITY_DELTA, **M.VALID_FOR_EVER}.items()},
+    **{name: [*p.bks, "sdts"] for name, p in M.ALL_PITS.items()},
 }
 
 HUB_OF_KEY = {

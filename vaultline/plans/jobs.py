@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.lineage import load_time
 from vaultline.operators import snapshots as snap
 from vaultline.operators.loading import accepted
 from vaultline.plans import checks as C
@@ -27,7 +28,7 @@ from vaultline.plans import marts as K
 from vaultline.plans.feeds import FEEDS
 from vaultline.plans.warehouse import SYSTEMS, RunSettings, Warehouse
 from vaultline.sources.landed import read_landed, scan_delivery_lines as _scan
-from vaultline.sources.store import TableStore
+from vaultline.sources.history import HistoryStore
 
 _BUILT: dict = {}
 _LOCK = threading.Lock()
@@ -42,13 +43,19 @@ def warehouse(spark: SparkSession, sf_dir: str, settings: RunSettings | None = N
     with _LOCK:
         wh = _BUILT.get(key)
         if wh is None:
-            wh = Warehouse(spark, sf_dir, TableStore.fresh(spark), settings or RunSettings())
+            wh = Warehouse(spark, sf_dir, HistoryStore.fresh(spark), settings or RunSettings())
             wh.run()
             _BUILT[key] = wh
     return wh
 
 
+#: Stored vault and point-in-time tables that have a job of their own.
+STORED_TABLES: list[str] = []
+
+
 def _table(name: str):
+    STORED_TABLES.append(name)
+
     def job(spark: SparkSession, sf_dir: str) -> DataFrame:
         return warehouse(spark, sf_dir).table(name)
 
@@ -418,7 +425,7 @@ def warehouse_full_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     Loads, quarantine, vault, snapshot control and PITs are written by the run;
     dimensions, facts and check results are then published as tables too.
     """
-    wh = Warehouse(spark, sf_dir, TableStore.fresh(spark, "full-build"), RunSettings())
+    wh = Warehouse(spark, sf_dir, HistoryStore.fresh(spark, "full-build"), RunSettings())
     wh.run()
     published = {
         "dim_customer": K.dim_customer(wh), "dim_product": K.dim_product(wh),
@@ -449,9 +456,10 @@ def warehouse_full_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def incremental_table_names() -> list[str]:
-    names = [n for n in C.VAULT_KEYS]
-    return names
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``n_rows`` of each table."""
+    return reduce(lambda a, b: a.unionByName(b), [
+        rows.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name, rows in tables.items()])
 
 
 def warehouse_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -460,19 +468,12 @@ def warehouse_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     Returns the row count of every vault, tracking and PIT table after the
     last run; they equal the counts of one full load.
     """
-    wh = Warehouse(spark, sf_dir, TableStore.fresh(spark, "incremental"), RunSettings())
-    times = set()
-    for spec in FEEDS:
-        from vaultline.functions.lineage import delivery_ldts
-
-        raw = wh.raw_rows(spec).select(delivery_ldts(F.col("file_name")).alias("t")).distinct()
-        times |= {r["t"] for r in raw.collect() if r["t"] is not None}
+    wh = Warehouse(spark, sf_dir, HistoryStore.fresh(spark, "incremental"), RunSettings())
+    times = {load_time(f) for spec in FEEDS for f in wh.source.files(spec)} - {None}
     for t in sorted(times):
         wh.run(upto=t)
     wh.run()
-    frames = [wh.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
-              for n in incremental_table_names()]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return _row_counts({name: wh.table(name) for name in STORED_TABLES})
 
 
 # ---------------------------------------------------------------------- streams

@@ -180,75 +180,121 @@ TRACKING = {
 
 @dataclass(frozen=True)
 class PairDef:
-    """A relationship with a driving key: link definition plus which role drives."""
+    """A relationship in one source: which columns hold each role's key, and which role must be there.
+
+    ``driver`` is that role.  For intervals it also drives: its next partner ends the one before.
+    ``events`` names the table of the pair's appearances and departures, for full extracts.
+    """
 
     source: str
     link: str  # link table name, for the link hash name and role order
     keys: dict  # role -> key columns in the source
     driver: str
     other: str
+    events: str | None = None
+
+
+def _pair(source: str, link: str, driver: str, other: str, events: str | None = None) -> PairDef:
+    return PairDef(source, link, dict(LINKS[link].sources)[source], driver, other, events)
 
 
+# Status of a relationship (link key) in full extracts.
+PAIR_STATUS_FULL = {
+    "order_position_ws_status": _pair(WS_POSITION, "order_position_link", "position", "order"),
+    "order_customer_ws_status": _pair(WS_ORDER, "order_customer_link", "order", "customer"),
+    "position_product_ws_status": _pair(WS_POSITION, "position_product_link", "position", "product"),
+    "product_productcategory_ws_status": _pair(WS_PRODUCT, "product_productcategory_link", "product", "productcategory"),
+    "productcategory_hierarchy_ws_status": _pair(WS_CATEGORY, "productcategory_hierarchy_link", "productcategory", "parent"),
+    "customer_associationpartner_ws_status": _pair(WS_CUSTOMER, "customer_associationpartner_link", "customer", "associationpartner"),
+    "associationpartner_customer_ws_status": _pair(WS_PARTNER, "associationpartner_customer_link", "associationpartner", "customer"),
+    "deliveryadress_customer_ws_status": _pair(WS_ADDRESS, "deliveryadress_customer_link", "deliveryadress", "customer"),
+    # The customer drives the intervals of this link, so only pairs with a customer count for them.
+    "customer_deliveryadress_ws_events": _pair(WS_ADDRESS, "deliveryadress_customer_link", "customer", "deliveryadress"),
+}
+# First sighting of a relationship in the roadshow's delta feed.
+PAIR_STATUS_PARTIAL = {
+    "order_customer_rs_status": _pair(RS, "order_customer_link", "order", "customer"),
+    "order_associationpartner_rs_status": _pair(RS, "order_associationpartner_link", "order", "associationpartner"),
+    "order_position_rs_status": _pair(RS, "order_position_link", "position", "order"),
+    "position_product_rs_status": _pair(RS, "position_product_link", "position", "product"),
+}
+# A roadshow line's key names its product, so nothing ever ends that relationship.
+VALID_FOR_EVER = {
+    "position_product_rs_effectivity": PAIR_STATUS_PARTIAL["position_product_rs_status"],
+}
 EFFECTIVITY_FULL = {
-    "order_customer_ws_effectivity": PairDef(WS_ORDER, "order_customer_link",
-                                             {"order": ("bestellungid",), "customer": ("kundeid",)}, "order", "customer"),
-    "position_product_ws_effectivity": PairDef(WS_POSITION, "position_product_link",
-                                               {"product": ("produktid",), "position": ("bestellungid", "posid")},
-                                               "position", "product"),
-    "product_productcategory_ws_effectivity": PairDef(WS_PRODUCT, "product_productcategory_link",
-                                                      {"productcategory": ("katid",), "product": ("produktid",)},
-                                                      "product", "productcategory"),
-    "customer_associationpartner_ws_effectivity": PairDef(WS_CUSTOMER, "customer_associationpartner_link",
-                                                          {"customer": ("kundeid",),
-                                                           "associationpartner": ("vereinspartnerid",)},
-                                                          "customer", "associationpartner"),
-    "associationpartner_customer_ws_effectivity": PairDef(WS_PARTNER, "associationpartner_customer_link",
-                                                          {"customer": ("kundeidverein",),
-                                                           "associationpartner": ("vereinspartnerid",)},
-                                                          "associationpartner", "customer"),
-    "deliveryadress_customer_ws_effectivity": PairDef(WS_ADDRESS, "deliveryadress_customer_link",
-                                                      {"deliveryadress": ("lieferadrid",), "customer": ("kundeid",)},
-                                                      "customer", "deliveryadress"),
+    "order_customer_ws_effectivity": _pair(WS_ORDER, "order_customer_link", "order", "customer", "order_customer_ws_status"),
+    "position_product_ws_effectivity": _pair(WS_POSITION, "position_product_link", "position", "product", "position_product_ws_status"),
+    "product_productcategory_ws_effectivity": _pair(
+        WS_PRODUCT, "product_productcategory_link", "product", "productcategory", "product_productcategory_ws_status"),
+    "customer_associationpartner_ws_effectivity": _pair(
+        WS_CUSTOMER, "customer_associationpartner_link", "customer", "associationpartner", "customer_associationpartner_ws_status"),
+    "associationpartner_customer_ws_effectivity": _pair(
+        WS_PARTNER, "associationpartner_customer_link", "associationpartner", "customer", "associationpartner_customer_ws_status"),
+    "deliveryadress_customer_ws_effectivity": _pair(
+        WS_ADDRESS, "deliveryadress_customer_link", "customer", "deliveryadress", "customer_deliveryadress_ws_events"),
 }
 EFFECTIVITY_DELTA = {
-    "order_customer_rs_effectivity": PairDef(RS, "order_customer_link",
-                                             {"order": ("bestellungid",), "customer": ("kundeid",)}, "order", "customer"),
-    "order_associationpartner_rs_effectivity": PairDef(RS, "order_associationpartner_link",
-                                                       {"order": ("bestellungid",),
-                                                        "associationpartner": ("vereinspartnerid",)},
-                                                       "order", "associationpartner"),
-}
-# Full-extract status of a relationship (link key).
-LINK_STATUS_FULL = {
-    "order_position_ws_status": PairDef(WS_POSITION, "order_position_link",
-                                        {"position": ("bestellungid", "posid"), "order": ("bestellungid",)},
-                                        "position", "order"),
+    "order_customer_rs_effectivity": _pair(RS, "order_customer_link", "order", "customer"),
+    "order_associationpartner_rs_effectivity": _pair(RS, "order_associationpartner_link", "order", "associationpartner"),
 }
 LINK_TRACKING = {
-    "order_customer_rs_tracking": PairDef(RS, "order_customer_link",
-                                          {"order": ("bestellungid",), "customer": ("kundeid",)}, "order", "customer"),
+    "order_customer_rs_tracking": _pair(RS, "order_customer_link", "order", "customer"),
 }
 REF_STATUS_FULL = {
     "delivery_adherence_status": (MISC_BANDS, "bewertung", "category_deliveryadherence_nk"),
 }
 
+
+@dataclass(frozen=True)
+class PitDef:
+    """A point-in-time table: the hub or link it covers and, per pointer column, the table pointed into."""
+
+    base: str
+    hk: str
+    bks: tuple
+    tables: dict  # name after 'ldts_' -> table
+    dimension_key: str | None = None
+
+
+def _hub_pit(hub: str, dimension_key: str | None = None, **tables: str) -> PitDef:
+    return PitDef(hub, HUBS[hub].hk, (HUBS[hub].bk,), tables, dimension_key)
+
+
+def _link_pit(link: str, **tables: str) -> PitDef:
+    return PitDef(link, LINKS[link].hk, tuple(r.bk for r in LINKS[link].roles), tables)
+
+
 PITS = {
-    "customer_pit": ("customer_hub", "hk_customer_d", (
-        "customer_ws_sat", "customer_residence_ma_sat", "customer_ws_status")),
-    "order_pit": ("order_hub", "hk_order_d", ("order_ws_sat", "order_ws_status", "order_rs_status")),
-    "position_pit": ("position_hub", "hk_position_d", (
-        "position_ws_sat", "position_rs_sat", "position_ws_status", "position_rs_status")),
-    "product_pit": ("product_hub", "hk_product_d", ("product_ws_sat", "product_ws_status")),
-}
-
-
-def pit_column(table: str) -> str:
-    """PIT pointer column of a satellite table, named after the satellite."""
-    names = {
-        "customer_ws_sat": "customer_ws_s", "customer_residence_ma_sat": "customer_ws_la_ms",
-        "customer_ws_status": "customer_ws_sts", "order_ws_sat": "order_ws_s", "order_ws_status": "order_ws_sts",
-        "order_rs_status": "order_rs_sts", "position_ws_sat": "position_ws_s", "position_rs_sat": "position_rs_s",
-        "position_ws_status": "position_ws_sts", "position_rs_status": "position_rs_sts",
-        "product_ws_sat": "product_ws_s", "product_ws_status": "product_ws_sts",
-    }
-    return names[table]
+    "customer_pit": _hub_pit("customer_hub", "hk_customer_d", customer_ws_s="customer_ws_sat",
+                             customer_ws_la_ms="customer_residence_ma_sat", customer_ws_sts="customer_ws_status"),
+    "order_pit": _hub_pit("order_hub", "hk_order_d", order_ws_s="order_ws_sat", order_ws_sts="order_ws_status",
+                          order_rs_sts="order_rs_status"),
+    "position_pit": _hub_pit("position_hub", "hk_position_d", position_ws_s="position_ws_sat", position_rs_s="position_rs_sat",
+                             position_ws_sts="position_ws_status", position_rs_sts="position_rs_status"),
+    "product_pit": _hub_pit("product_hub", "hk_product_d", product_ws_s="product_ws_sat", product_ws_sts="product_ws_status"),
+}
+# Pointers of these are named by kind: satellite, status or effectivity, of web shop or roadshow.
+KIND_PITS = {
+    "associationpartner_pit": _hub_pit("associationpartner_hub", ws_s="associationpartner_ws_sat", ws_sts="associationpartner_ws_status"),
+    "productcategory_pit": _hub_pit("productcategory_hub", ws_s="productcategory_ws_sat"),
+    "deliveryadress_pit": _hub_pit("deliveryadress_hub", ws_s="deliveryadress_ws_sat"),
+    "deliveryservice_pit": _hub_pit("deliveryservice_hub", ws_s="deliveryservice_ws_sat", ws_sts="deliveryservice_ws_status"),
+    "order_customer_pit": _link_pit("order_customer_link", ws_sts="order_customer_ws_status", rs_sts="order_customer_rs_status",
+                                    ws_es="order_customer_ws_effectivity", rs_es="order_customer_rs_effectivity"),
+    "order_associationpartner_pit": _link_pit("order_associationpartner_link", rs_sts="order_associationpartner_rs_status",
+                                              rs_es="order_associationpartner_rs_effectivity"),
+    "order_position_pit": _link_pit("order_position_link", ws_sts="order_position_ws_status", rs_sts="order_position_rs_status"),
+    "position_product_pit": _link_pit("position_product_link", ws_sts="position_product_ws_status", rs_sts="position_product_rs_status",
+                                      ws_es="position_product_ws_effectivity", rs_es="position_product_rs_effectivity"),
+    "product_productcategory_pit": _link_pit("product_productcategory_link", ws_sts="product_productcategory_ws_status",
+                                             ws_es="product_productcategory_ws_effectivity"),
+    "productcategory_hierarchy_pit": _link_pit("productcategory_hierarchy_link", ws_sts="productcategory_hierarchy_ws_status"),
+    "customer_associationpartner_pit": _link_pit("customer_associationpartner_link", ws_sts="customer_associationpartner_ws_status",
+                                                 ws_es="customer_associationpartner_ws_effectivity"),
+    "associationpartner_customer_pit": _link_pit("associationpartner_customer_link", ws_sts="associationpartner_customer_ws_status",
+                                                 ws_es="associationpartner_customer_ws_effectivity"),
+    "deliveryadress_customer_pit": _link_pit("deliveryadress_customer_link", ws_sts="deliveryadress_customer_ws_status",
+                                             ws_es="deliveryadress_customer_ws_effectivity"),
+}
+ALL_PITS = {**PITS, **KIND_PITS}

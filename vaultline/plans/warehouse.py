@@ -1,18 +1,19 @@
 """One warehouse run: landed deliveries -> load tables -> raw vault -> snapshots.
 
-A run reads, per feed, only deliveries newer than the feed's high-water
-mark, appends the typed load rows, and moves the mark after the write.  Each
-vault table then takes, per source load table, the rows newer than its own
-increment mark, appends only new rows and records its marks last, so an
-interrupted run replays harmlessly.  Snapshot control and PIT tables are
-recomputed only for new snapshots and the days loaded in this run.
+Each of the three stages commits its tables together, with a note of what the next stage has still to
+take.  A run that stops anywhere has changed nothing since its last finished stage, and the next run
+goes on from there.
+
+A stage works from the earliest new load time on.  What a table holds from that time on is taken back
+and loaded again in order, with all deliveries since.  In weekly runs there is nothing to take back;
+after a late delivery, history reads as if it had come in time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -20,11 +21,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.functions.keys import business_key, hub_hash, key_text, link_hash, normalise_key
-from vaultline.functions.lineage import delivery_ldts
-from vaultline.functions.text import split_escaped
+from vaultline.functions.keys import business_key, end_of_time, hub_hash, key_text, link_hash, normalise_key
+from vaultline.functions.lineage import load_time
 from vaultline.operators import snapshots as snap
-from vaultline.operators.loading import accepted, landed_rows, line_rows, quarantine, typed_load
+from vaultline.operators.loading import accepted, quarantine, typed_load
 from vaultline.operators.status import (
     effectivity_delta,
     effectivity_full,
@@ -35,8 +35,8 @@ from vaultline.operators.status import (
 from vaultline.operators.vault import KeySource, hub, link, ma_satellite, nh_link, ref_hub, satellite
 from vaultline.plans import model as M
 from vaultline.plans.feeds import FEEDS, FEEDS_BY_TABLE
-from vaultline.sources.landed import read_landed
-from vaultline.sources.store import TableStore
+from vaultline.sources.history import HistoryStore
+from vaultline.sources.landed import LandedTables, read_landed
 
 
 @dataclass(frozen=True)
@@ -55,26 +55,35 @@ class RunSettings:
     parallel_jobs: int = 8  # independent table loads submitted to Spark at the same time
 
 
-_MARK_SCHEMA = "object_name string, hwm_ldts timestamp_ntz, load_date timestamp_ntz"
-_VMARK_SCHEMA = "object_name string, source string, hwm_ldts timestamp_ntz"
+_FILES = "table_name string, rsrc string, ldts timestamp_ntz, size long"
+_LATE = "table_name string, rsrc string, ldts timestamp_ntz, hwm_ldts timestamp_ntz, detected_at timestamp_ntz"
+_MARKS = "object_name string, hwm_ldts timestamp_ntz, load_date timestamp_ntz"
 SYSTEMS = ("webshop", "roadshow", "misc")
+#: Stands for "from the beginning" among load times, which are compared as text.
+BEGINNING = ""
+
+
+def time_text(t: dt.datetime) -> str:
+    """A time as text that sorts like the time."""
+    return t.strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
 @dataclass
 class Warehouse:
+    """The tables of ``store``, filled from ``source``: landed tables or delivery files.
+
+    Without ``source`` the landed Parquet tables in ``landed_root`` are read.
+    """
+
     spark: SparkSession
     landed_root: str
-    store: TableStore
+    store: HistoryStore
     settings: RunSettings = field(default_factory=RunSettings)
-    landed_reader: object = None  # optional callable: landed table name -> DataFrame
-    _state: str | None = field(default=None, init=False, repr=False)
-    _derived_lock: object = field(default_factory=threading.RLock, repr=False)
+    source: object = None
+    _view_lock: object = field(default_factory=threading.RLock, repr=False)
 
-    # ------------------------------------------------------------------ landed
-    def landed(self, table: str) -> DataFrame:
-        if self.landed_reader is not None:
-            return self.landed_reader(table)
-        return read_landed(self.spark, self.landed_root, table)
+    def __post_init__(self):
+        self.source = self.source or LandedTables(self.spark, self.landed_root)
 
     def latest_landed_day(self) -> DataFrame:
         """One row, ``m``: the latest load date named in any delivery path of the landed tables."""
@@ -83,22 +92,11 @@ class Warehouse:
 
         days = None
         for t in LANDED_TABLES:
-            d = self.landed(t).select("file_name").distinct().select(load_day(F.col("file_name")).alias("d"))
+            names = read_landed(self.spark, self.landed_root, t).select("file_name").distinct()
+            d = names.select(load_day(F.col("file_name")).alias("d"))
             days = d if days is None else days.unionByName(d)
         return days.agg(F.max("d").alias("m"))
 
-    def raw_rows(self, spec) -> DataFrame:
-        """Raw rows of one feed, from its landed table or from its raw lines."""
-        if spec.landed_table:
-            return landed_rows(self.landed(spec.landed_table), spec)
-        lines = (
-            self.landed("feed_lines")
-            .filter(F.col("file_name").startswith(spec.path_prefix) & (F.col("line_no") > 1))
-            .withColumn("fields", split_escaped(F.col("line")))
-        )
-        return line_rows(lines, spec)
-
-    # ------------------------------------------------------------------- marks
     def load_marks(self) -> dict:
         """Newest loaded ``ldts`` per load table (one row per feed, so collected)."""
         if not self.store.exists("meta_hwm"):
@@ -106,294 +104,242 @@ class Warehouse:
         rows = self.store.read("meta_hwm").groupBy("object_name").agg(F.max("hwm_ldts").alias("m")).collect()
         return {r["object_name"]: r["m"] for r in rows}
 
-    def vault_marks(self) -> dict:
-        if not self.store.exists("meta_vault_marks"):
-            return {}
-        rows = (
-            self.store.read("meta_vault_marks")
-            .groupBy("object_name", "source")
-            .agg(F.max("hwm_ldts").alias("m"))
-            .collect()
-        )
-        return {(r["object_name"], r["source"]): r["m"] for r in rows}
-
     # --------------------------------------------------------------------- run
-    def run(self, upto: dt.datetime | None = None, feeds=None) -> dict:
-        """One run over all deliveries newer than the marks (and not after ``upto``).
+    def run(self, upto: dt.datetime | None = None, feeds=None) -> None:
+        """Take all deliveries not loaded yet (none after ``upto``) into loads, vault and snapshots.
 
         ``feeds`` restricts the run to some feeds; vault tables then take only
         the sources that have a load table.
         """
+        self.load_stage(upto, feeds or FEEDS)
+        self.vault_stage()
+        self.snapshot_stage()
+
+    def _run_all(self, tasks) -> None:
+        """Run independent table loads as concurrent Spark jobs; the first failure is raised."""
+        with ThreadPoolExecutor(max_workers=max(1, self.settings.parallel_jobs)) as pool:
+            for done in [pool.submit(fn, *args) for fn, *args in tasks]:
+                done.result()
+
+    def _waiting(self, stage: str, starts: dict) -> None:
+        """Note for the next stage from which load time on each table has changed."""
+        waiting = dict(self.store.note(stage, {}))
+        for table, start in starts.items():
+            waiting[table] = min(start, waiting.get(table, start))
+        self.store.set_note(stage, waiting)
+
+    # -------------------------------------------------------------- load stage
+    def load_stage(self, upto: dt.datetime | None = None, feeds=FEEDS) -> None:
+        """Load the new files of each feed, feeds side by side, and record files, marks and counts."""
         now = self.settings.now or dt.datetime.now().replace(microsecond=0)
-        self._state = None
-        before = self.load_marks()
-        self.load_stage(before, upto, now, feeds or FEEDS)
-        after = self.load_marks()
-        self.vault_stage(after)
-        self.snapshot_stage(before, after)
-        return {t: (before.get(t), after.get(t)) for t in after}
-
-    def load_stage(self, marks: dict, upto, now, feeds=FEEDS) -> None:
-        """Append each feed's new deliveries (feeds load concurrently), then move the marks after all writes."""
-        results, late = [], []
+        known: dict = {}
+        if self.store.exists("meta_files"):
+            for r in self.store.read("meta_files").collect():
+                known.setdefault(r["table_name"], {})[r["rsrc"]] = max(r["size"], known.get(r["table_name"], {}).get(r["rsrc"], 0))
+        files, late, marks, starts = [], [], [], {}
 
         def load_feed(spec):
-            results.append(self._load_feed(spec, marks.get(spec.table_name), upto, now, late))
-
-        self._run_all([(load_feed, spec) for spec in feeds])
-        if late:  # one write for all feeds: writers of one table must not run side by side
-            self.store.append("meta_late_deliveries", reduce(lambda a, b: a.unionByName(b), late))
-        fresh_all = reduce(lambda a, b: a.unionByName(b), results)
-        marks_rows = fresh_all.filter(F.col("hwm_ldts").isNotNull()).withColumn(
-            "load_date", F.lit(now).cast("timestamp_ntz")
+            table, old = spec.table_name, known.get(spec.table_name, {})
+            new = {f: n for f, n in self.source.files(spec).items() if n > old.get(f, 0)}
+            times = {f: load_time(f) for f in {**old, **new}}
+            if upto is not None:
+                new = {f: n for f, n in new.items() if times[f] is not None and times[f] <= upto}
+            if not new and self.store.exists(table):
+                return
+            dated = [times[f] for f in new if times[f] is not None]
+            first = min(dated) if old and dated else None
+            taken = [f for f in {**old, **new} if first is None or (times[f] is not None and times[f] >= first)]
+            newest = max((times[f] for f in taken if times[f] is not None), default=None)
+            start = time_text(first) if first else None
+            self.store.replace_from(table, typed_load(self.source.rows(spec, taken), spec), "ldts", start,
+                                    time_text(newest) if newest else None)
+            mark = max((times[f] for f in old if times[f] is not None), default=None)
+            files.extend((table, f, times[f], n) for f, n in new.items())
+            late.extend((table, f, times[f], mark, now) for f in new if mark and times[f] and times[f] < mark)
+            reached = max([*dated, *([mark] if mark else [])], default=None)
+            if reached:
+                marks.append((table, reached, now))
+            starts[table] = start or BEGINNING
+
+        with self.store.changes():
+            self._run_all([(load_feed, spec) for spec in feeds])
+            for name, rows, schema in (("meta_files", files, _FILES), ("meta_late_deliveries", late, _LATE), ("meta_hwm", marks, _MARKS)):
+                if rows or not self.store.exists(name):
+                    self.store.append(name, self.spark.createDataFrame(rows, schema).coalesce(1))
+            if starts:
+                self._audit(min(starts.values()) or None, now)
+                self._waiting("vault_waits_for", starts)
+
+    def _audit(self, start: str | None, now: dt.datetime) -> None:
+        """Replace the counts of accepted rows of the deliveries loaded in this run."""
+        counts = []
+        for spec in FEEDS:
+            if self.store.exists(spec.table_name):
+                rows = self._since(spec.table_name, start)
+                counts.append(accepted(rows).groupBy(F.col("ldts").alias("file_ldts")).agg(F.count("*").alias("rowcount")).select(
+                    F.lit(spec.table_name).alias("table_name"), "file_ldts", "rowcount", F.lit(now).cast("timestamp_ntz").alias("ldts")))
+        self.store.replace_from("load_audit", reduce(lambda a, b: a.unionByName(b), counts).coalesce(1), "file_ldts", start)
+
+    def _since(self, table: str, start: str | None) -> DataFrame:
+        rows = self.store.read(table)
+        return rows if not start else rows.where(F.col("ldts") >= F.lit(start).cast("timestamp_ntz"))
+
+    # -------------------------------------------------------------- vault stage
+    def vault_stage(self) -> None:
+        """Bring every vault table up to date; independent tables load side by side."""
+        waiting = self.store.note("vault_waits_for", {})
+        if not waiting:
+            return
+        have = self.store.exists
+        newest = time_text(max(self.load_marks().values(), default=dt.datetime(1, 1, 1)))
+
+        def brought_up(name, sources, build):
+            """Replace ``name`` from the earliest change of its sources on by the rows that ``build`` makes."""
+            sources = [t for t in sources if have(t)]
+            changed = [waiting[t] for t in sources if t in waiting]
+            if not sources or not (changed or not have(name)):
+                return
+            start = (min(changed) if changed and have(name) else BEGINNING) or None
+            stored = self.store.read(name).where(F.col("ldts") < F.lit(start).cast("timestamp_ntz")) if start else None
+            self.store.replace_from(name, build(sources, lambda t: self._since(t, start), stored), "ldts", start, newest)
+
+        tables = [f.table_name for f in FEEDS]
+        tasks = [(f"quarantine_{s}", [t for t in tables if FEEDS_BY_TABLE[t].system == s], self._quarantine(s)) for s in SYSTEMS]
+        tasks += [("error_hub", tables, self._error_hub)]
+        tasks += [(f"error_{s}_sat", [t for t in tables if FEEDS_BY_TABLE[t].system == s], self._error_sat) for s in SYSTEMS]
+        tasks += [(n, [t for t, _ in h.sources], self._hub(h)) for n, h in M.HUBS.items()]
+        tasks += [(n, [t for t, _ in ln.sources], self._link(ln)) for n, ln in M.LINKS.items()]
+        tasks += [("delivery_event_link", [M.DELIVERY_EVENT["source"]], self._event_link)]
+        tasks += [(n, [t], self._ref_hub(key, nk)) for n, (t, key, nk) in M.REF_HUBS.items()]
+        tasks += [(n, [d.source], self._satellite(d, satellite)) for n, d in M.SATELLITES.items()]
+        tasks += [(n, [d.source], self._satellite(d, ma_satellite)) for n, d in M.MA_SATELLITES.items()]
+        tasks += [(n, [d[0]], self._ref_satellite(*d[1:])) for n, d in M.REF_SATS.items()]
+        tasks += [(n, [t], self._status_full(self._hub_rows(h, key), self._hub_keys(h))) for n, (t, h, key) in M.STATUS_FULL.items()]
+        tasks += [(n, [p.source], self._status_full(self._pair_rows(p), self._pair_keys(p))) for n, p in M.PAIR_STATUS_FULL.items()]
+        tasks += [(n, [t], self._status_full(lambda rows, k=key, nk=nk: self.ref_stage(rows, k, nk), [nk]))
+                  for n, (t, key, nk) in M.REF_STATUS_FULL.items()]
+        tasks += [(n, [t], self._first_seen(self._hub_rows(h, key), self._hub_keys(h))) for n, (t, h, key) in M.STATUS_PARTIAL.items()]
+        tasks += [(n, [p.source], self._first_seen(self._pair_rows(p), self._pair_keys(p))) for n, p in M.PAIR_STATUS_PARTIAL.items()]
+        tasks += [(n, [p.source], self._first_seen(self._pair_rows(p), self._pair_keys(p), for_ever=True))
+                  for n, p in M.VALID_FOR_EVER.items()]
+        tasks += [(n, [t], self._tracking(self._hub_rows(h, key), self._hub_keys(h))) for n, (t, h, key) in M.TRACKING.items()]
+        tasks += [(n, [p.source], self._tracking(self._pair_rows(p), self._pair_keys(p))) for n, p in M.LINK_TRACKING.items()]
+        intervals = [(self._effectivity, n, p, waiting, newest) for n, p in {**M.EFFECTIVITY_FULL, **M.EFFECTIVITY_DELTA}.items()
+                     if p.source in waiting]
+        with self.store.changes():
+            self._run_all([(brought_up, *task) for task in tasks])
+            self._run_all(intervals)  # read the status tables
+            self._waiting("snapshots_wait_for", waiting)
+            self.store.set_note("vault_waits_for", {})
+
+    # Each builder returns a function of the sources, of a reader of a source's rows since the change, and
+    # of the stored rows before it; that function gives the table's rows since the change.
+    @staticmethod
+    def _quarantine(system: str):
+        return lambda tables, since, stored: reduce(
+            lambda a, b: a.unionByName(b), [quarantine(since(t), system) for t in tables])
+
+    def _hub(self, h):
+        def build(tables, since, stored):
+            sources = [KeySource(accepted(since(t)), {"k": cols}) for t, cols in h.sources if t in tables]
+            return hub(sources, h.hk, h.bk, stored)
+
+        return build
+
+    def _link(self, ln):
+        def build(tables, since, stored):
+            sources = [KeySource(accepted(since(t)), keys) for t, keys in ln.sources if t in tables]
+            return link(sources, list(ln.roles), ln.hk, ln.required, stored)
+
+        return build
+
+    def _event_link(self, tables, since, stored):
+        ev = M.DELIVERY_EVENT
+        rows = nh_link(KeySource(accepted(since(ev["source"])), ev["keys"]), list(ev["roles"]), ev["hk"], list(ev["payload"]), stored)
+        return rows.select(
+            "hk_delivery_l", "hk_order_h", "hk_position_h", "hk_deliveryadress_h", "hk_deliveryservice_h",
+            "deliveryadress_bk", "deliveryservice_bk", "order_bk", "position_bk", "lieferdatum", "ldts", "rsrc",
         )
-        self.store.append("meta_hwm", marks_rows.coalesce(1))
 
-    def _load_feed(self, spec, mark, upto, now, late: list) -> DataFrame:
-        """Append one feed's deliveries newer than its mark; returns its new mark as a one-row frame.
+    def _ref_hub(self, key: str, nk: str):
+        return lambda tables, since, stored: ref_hub(accepted(since(tables[0])), key, nk, stored)
 
-        Deliveries that came too late are added to ``late``.
-        """
-        raw = self.raw_rows(spec)
-        ld = delivery_ldts(F.col("file_name"))
-        if mark is not None:
-            late.append(self._late(spec, raw, mark, now))
-            raw = raw.filter(ld > F.lit(mark))
-        if upto is not None:
-            raw = raw.filter(ld <= F.lit(upto))
-        self.store.append(spec.table_name, typed_load(raw, spec))
-        fresh = self.store.read(spec.table_name)
-        if mark is not None:
-            fresh = fresh.filter(F.col("ldts") > F.lit(mark))
-        return fresh.agg(F.max("ldts").alias("hwm_ldts")).select(
-            F.lit(spec.table_name).alias("object_name"), "hwm_ldts"
-        )
+    def _satellite(self, s, loader):
+        rows, keys = self._hub_rows(s.hub, s.key), self._hub_keys(s.hub)
+        return lambda tables, since, stored: loader(rows(accepted(since(tables[0]))), keys, s.hd, list(s.payload), stored)
 
-    def _late(self, spec, raw: DataFrame, mark, now) -> DataFrame:
-        """Deliveries at or below the mark that were never loaded."""
-        ld = delivery_ldts(F.col("file_name"))
-        landed = raw.select(F.col("file_name").alias("rsrc"), ld.alias("ldts")).filter(F.col("ldts") <= F.lit(mark))
-        loaded = self.store.read(spec.table_name).select("rsrc").distinct()
-        return (
-            landed.distinct()
-            .join(loaded, "rsrc", "left_anti")
-            .select(
-                F.lit(spec.table_name).alias("table_name"),
-                "rsrc",
-                "ldts",
-                F.lit(mark).cast("timestamp_ntz").alias("hwm_ldts"),
-                F.lit(now).cast("timestamp_ntz").alias("detected_at"),
-            )
-        )
+    def _ref_satellite(self, key: str, nk: str, hd: str, payload: tuple):
+        return lambda tables, since, stored: satellite(
+            self.ref_stage(accepted(since(tables[0])), key, nk), [nk], hd, list(payload), stored)
 
-    # -------------------------------------------------------------- vault stage
-    def _increment(self, obj: str, table: str, vmarks: dict, accepted_only: bool = True) -> DataFrame:
-        df = self.store.read(table)
-        m = vmarks.get((obj, table))
-        if m is not None:
-            df = df.filter(F.col("ldts") > F.lit(m))
-        return accepted(df) if accepted_only else df
-
-    def _done(self, obj: str, tables, hwm: dict) -> None:
-        """Queue the object's new increment marks; they are written after every vault table."""
-        self._pending_marks += [(obj, t, hwm[t]) for t in dict.fromkeys(tables) if hwm.get(t) is not None]
-
-    def _write_marks(self) -> None:
-        if self._pending_marks:
-            self.store.append("meta_vault_marks", self.spark.createDataFrame(self._pending_marks, _VMARK_SCHEMA))
-        self._pending_marks = []
-
-    def _append(self, name: str, rows: DataFrame) -> None:
-        self.store.append(name, rows)
-
-    def vault_stage(self, hwm: dict) -> None:
-        """Bring every vault table up to date; tables are independent and load concurrently."""
-        self._vm = self.vault_marks()
-        self._hwm = hwm
-        self._pending_marks = []
-        have = self.store.exists
-        tasks = [(self._quarantine, s) for s in SYSTEMS] + [(self._error_vault, None)]
-        tasks += [(self._hub, (n, h)) for n, h in M.HUBS.items() if any(have(t) for t, _ in h.sources)]
-        tasks += [(self._link, (n, ln)) for n, ln in M.LINKS.items() if any(have(t) for t, _ in ln.sources)]
-        if have(M.DELIVERY_EVENT["source"]):
-            tasks.append((self._event_link, ("delivery_event_link", M.DELIVERY_EVENT)))
-        tasks += [(self._ref_hub, (n, d)) for n, d in M.REF_HUBS.items() if have(d[0])]
-        tasks += [(self._satellite, (n, d)) for n, d in M.SATELLITES.items() if have(d.source)]
-        tasks += [(self._ma_satellite, (n, d)) for n, d in M.MA_SATELLITES.items() if have(d.source)]
-        tasks += [(self._ref_satellite, (n, d)) for n, d in M.REF_SATS.items() if have(d[0])]
-        tasks += [(self._status_full, (n, d)) for n, d in M.STATUS_FULL.items() if have(d[0])]
-        tasks += [(self._link_status_full, (n, d)) for n, d in M.LINK_STATUS_FULL.items() if have(d.source)]
-        tasks += [(self._ref_status_full, (n, d)) for n, d in M.REF_STATUS_FULL.items() if have(d[0])]
-        tasks += [(self._status_partial, (n, d)) for n, d in M.STATUS_PARTIAL.items() if have(d[0])]
-        tasks += [(self._tracking, (n, d)) for n, d in M.TRACKING.items() if have(d[0])]
-        tasks += [(self._link_tracking, (n, d)) for n, d in M.LINK_TRACKING.items() if have(d.source)]
-        tasks += [(self._effectivity_full, (n, d)) for n, d in M.EFFECTIVITY_FULL.items() if have(d.source)]
-        tasks += [(self._effectivity_delta, (n, d)) for n, d in M.EFFECTIVITY_DELTA.items() if have(d.source)]
-        self._run_all(tasks)
-        self._write_marks()
+    @staticmethod
+    def _status_full(present, keys: list[str]):
+        def build(tables, since, stored):
+            rows = since(tables[0])
+            return status_full(present(accepted(rows)), rows.select("ldts", "rsrc"), keys, stored).select(*keys, "ldts", "rsrc", "cdc")
 
-    def _run_all(self, tasks) -> None:
-        """Run independent table loads as concurrent Spark jobs; the first failure is raised."""
-        workers = max(1, self.settings.parallel_jobs)
-        if workers == 1:
-            for fn, arg in tasks:
-                fn(arg)
-            return
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            futures = [pool.submit(fn, arg) for fn, arg in tasks]
-            for f in futures:
-                f.result()
+        return build
 
-    def _inc(self, obj: str, table: str, accepted_only: bool = True) -> DataFrame:
-        return self._increment(obj, table, self._vm, accepted_only)
+    @staticmethod
+    def _first_seen(present, keys: list[str], for_ever: bool = False):
+        """First sightings in a delta feed: status rows or, ``for_ever``, intervals that nothing ends."""
+        def build(tables, since, stored):
+            rows = status_partial(present(accepted(since(tables[0]))), keys, stored)
+            if not for_ever:
+                return rows.select(*keys, "ldts", "rsrc", "cdc")
+            return rows.select(*keys, "ldts", end_of_time().alias("ledts"), F.lit(True).alias("is_current"), "rsrc")
 
-    def _ex(self, name: str) -> DataFrame | None:
-        return self.store.read_or_none(name)
+        return build
 
-    def _quarantine(self, system: str) -> None:
-        name = f"quarantine_{system}"
-        tables = [f.table_name for f in FEEDS if f.system == system and self.store.exists(f.table_name)]
-        if not tables:
-            return
-        frames = [quarantine(self._inc(name, t, False), system) for t in tables]
-        self._append(name, reduce(lambda a, b: a.unionByName(b), frames))
-        self._done(name, tables, self._hwm)
-
-    def _hub(self, item) -> None:
-        name, h = item
-        sources = [(t, cols) for t, cols in h.sources if self.store.exists(t)]
-        srcs = [KeySource(self._inc(name, t), {"k": cols}) for t, cols in sources]
-        self._append(name, hub(srcs, h.hk, h.bk, self._ex(name)))
-        self._done(name, [t for t, _ in sources], self._hwm)
-
-    def _link(self, item) -> None:
-        name, ln = item
-        sources = [(t, keys) for t, keys in ln.sources if self.store.exists(t)]
-        srcs = [KeySource(self._inc(name, t), keys) for t, keys in sources]
-        self._append(name, link(srcs, list(ln.roles), ln.hk, ln.required, self._ex(name)))
-        self._done(name, [t for t, _ in sources], self._hwm)
-
-    def _event_link(self, item) -> None:
-        name, ev = item
-        rows = nh_link(KeySource(self._inc(name, ev["source"]), ev["keys"]), list(ev["roles"]), ev["hk"],
-                       list(ev["payload"]), self._ex(name))
-        rows = rows.select(
-            "hk_delivery_l", "hk_order_h", "hk_position_h", "hk_deliveryadress_h", "hk_deliveryservice_h",
-            "deliveryadress_bk", "deliveryservice_bk", "order_bk", "position_bk", "lieferdatum", "ldts", "rsrc",
-        )
-        self._append(name, rows)
-        self._done(name, [ev["source"]], self._hwm)
-
-    def _ref_hub(self, item) -> None:
-        name, (t, key, nk) = item
-        self._append(name, ref_hub(self._inc(name, t), key, nk, self._ex(name)))
-        self._done(name, [t], self._hwm)
-
-    def _satellite(self, item) -> None:
-        name, s = item
-        h = M.HUBS[s.hub]
-        stage = self.hub_stage(self._inc(name, s.source), s.key, h.hk, h.bk)
-        self._append(name, satellite(stage, [h.hk, h.bk], s.hd, list(s.payload), self._ex(name)))
-        self._done(name, [s.source], self._hwm)
-
-    def _ma_satellite(self, item) -> None:
-        name, s = item
-        h = M.HUBS[s.hub]
-        stage = self.hub_stage(self._inc(name, s.source), s.key, h.hk, h.bk)
-        self._append(name, ma_satellite(stage, [h.hk, h.bk], s.hd, list(s.payload), self._ex(name)))
-        self._done(name, [s.source], self._hwm)
-
-    def _ref_satellite(self, item) -> None:
-        name, (t, key, nk, hd, payload) = item
-        stage = self.ref_stage(self._inc(name, t), key, nk)
-        self._append(name, satellite(stage, [nk], hd, list(payload), self._ex(name)))
-        self._done(name, [t], self._hwm)
-
-    def _status_full(self, item) -> None:
-        name, (t, hname, key) = item
-        h = M.HUBS[hname]
-        present = self.hub_stage(self._inc(name, t), key, h.hk, h.bk)
-        deliveries = self._inc(name, t, False).select("ldts", "rsrc")
-        rows = status_full(present, deliveries, [h.hk, h.bk], self._ex(name)).select(h.hk, h.bk, "ldts", "rsrc", "cdc")
-        self._append(name, rows)
-        self._done(name, [t], self._hwm)
-
-    def _link_status_full(self, item) -> None:
-        name, p = item
-        ln = M.LINKS[p.link]
-        present = self.pair_stage(self._inc(name, p.source), p)
-        deliveries = self._inc(name, p.source, False).select("ldts", "rsrc")
-        bks = [r.bk for r in ln.roles]
-        rows = status_full(present, deliveries, [ln.hk, *bks], self._ex(name)).select(ln.hk, *bks, "ldts", "rsrc", "cdc")
-        self._append(name, rows)
-        self._done(name, [p.source], self._hwm)
-
-    def _ref_status_full(self, item) -> None:
-        name, (t, key, nk) = item
-        present = self.ref_stage(self._inc(name, t), key, nk)
-        deliveries = self._inc(name, t, False).select("ldts", "rsrc")
-        self._append(name, status_full(present, deliveries, [nk], self._ex(name)).select(nk, "ldts", "rsrc", "cdc"))
-        self._done(name, [t], self._hwm)
-
-    def _status_partial(self, item) -> None:
-        name, (t, hname, key) = item
-        h = M.HUBS[hname]
-        present = self.hub_stage(self._inc(name, t), key, h.hk, h.bk)
-        rows = status_partial(present, [h.hk, h.bk], self._ex(name)).select(h.hk, h.bk, "ldts", "rsrc", "cdc")
-        self._append(name, rows)
-        self._done(name, [t], self._hwm)
-
-    def _tracking(self, item) -> None:
-        name, (t, hname, key) = item
-        h = M.HUBS[hname]
-        present = self.hub_stage(self._inc(name, t), key, h.hk, h.bk)
-        rows = record_tracking(present, [h.hk, h.bk], self._ex(name)).select(h.hk, h.bk, "ldts", "rsrc")
-        self._append(name, rows)
-        self._done(name, [t], self._hwm)
-
-    def _link_tracking(self, item) -> None:
-        name, p = item
-        ln = M.LINKS[p.link]
-        present = self.pair_stage(self._inc(name, p.source), p)
-        bks = [r.bk for r in ln.roles]
-        rows = record_tracking(present, [ln.hk, *bks], self._ex(name)).select(ln.hk, *bks, "ldts", "rsrc")
-        self._append(name, rows)
-        self._done(name, [p.source], self._hwm)
-
-    def _effectivity_full(self, item) -> None:
-        """Pair status events are appended; the intervals are derived from all events and replaced."""
-        name, p = item
-        ln = M.LINKS[p.link]
-        roles = {r.name: r for r in ln.roles}
-        drv, oth = roles[p.driver], roles[p.other]
-        present = self.pair_stage(self._inc(name, p.source), p)
-        deliveries = self._inc(name, p.source, False).select("ldts", "rsrc")
-        events_name = f"{name}__events"
-        keys = [ln.hk, drv.bk, oth.bk]
-        ev_rows = status_full(present, deliveries, keys, self._ex(events_name)).select(*keys, "ldts", "rsrc", "cdc")
-        self._append(events_name, ev_rows)
-        intervals = effectivity_full(self.store.read(events_name), ln.hk, [drv.bk], [oth.bk])
-        self.store.overwrite(name, intervals.select(ln.hk, drv.bk, oth.bk, "ldts", "ledts", "is_current", "rsrc"))
-        self._done(name, [p.source], self._hwm)
-
-    def _effectivity_delta(self, item) -> None:
-        """Pair sightings are appended; the intervals are folded from all sightings and replaced."""
-        name, p = item
-        ln = M.LINKS[p.link]
-        roles = {r.name: r for r in ln.roles}
-        drv, oth = roles[p.driver], roles[p.other]
-        present = self.pair_stage(self._inc(name, p.source), p)
-        sight_name = f"{name}__sightings"
-        keys = [ln.hk, drv.bk, oth.bk]
-        self._append(sight_name, record_tracking(present, keys, self._ex(sight_name)).select(*keys, "ldts", "rsrc"))
-        sightings = self.store.read(sight_name).withColumn("row_number", F.lit(0).cast("long"))
-        iv = effectivity_delta(sightings, drv.bk, oth.bk)
-        iv = iv.withColumn(
-            ln.hk,
-            link_hash(*[F.col(drv.bk) if r.name == p.driver else F.col(oth.bk) for r in ln.roles]),
-        )
-        self.store.overwrite(name, iv.select(ln.hk, drv.bk, oth.bk, "ldts", "ledts", "is_current", "rsrc"))
-        self._done(name, [p.source], self._hwm)
+    @staticmethod
+    def _tracking(present, keys: list[str]):
+        return lambda tables, since, stored: record_tracking(present(accepted(since(tables[0]))), keys, stored).select(
+            *keys, "ldts", "rsrc")
+
+    def _effectivity(self, name: str, p, waiting: dict, newest: str) -> None:
+        """Close and open the intervals of a relationship that deliveries since the change affect.
+
+        Closed intervals that ended before stay as they are.  Others are carried on: each counts as
+        opened when it began, and the events since then end it or leave it open.
+        """
+        drv, oth = (r for role in (p.driver, p.other) for r in M.LINKS[p.link].roles if r.name == role)
+        hk, open_name = M.LINKS[p.link].hk, f"{name}__open"
+        keys = [hk, drv.bk, oth.bk]
+        start = (waiting[p.source] if self.store.exists(name) else BEGINNING) or None
+        if p.events:
+            rows = self._since(p.events, start).select(*keys, "ldts", "rsrc", "cdc")
+        else:
+            rows = record_tracking(self.pair_stage(accepted(self._since(p.source, start)), p), keys).select(*keys, "ldts", "rsrc")
+        ended = None
+        if start:
+            # An interval ends 1 microsecond before the event that ends it.
+            ended = time_text(dt.datetime.fromisoformat(start) - dt.timedelta(microseconds=1))
+            began = F.col("ldts") < F.lit(start).cast("timestamp_ntz")
+            carried = self.table(name).where(began & (F.col("ledts") >= F.lit(ended).cast("timestamp_ntz")))
+            rows = rows.unionByName(carried.select(*keys, "ldts", "rsrc", *([F.lit("I").alias("cdc")] if p.events else [])))
+        if p.events:
+            intervals = effectivity_full(rows, hk, [drv.bk], [oth.bk])
+        else:
+            intervals = effectivity_delta(rows.withColumn("row_number", F.lit(0)), drv.bk, oth.bk).withColumn(
+                hk, link_hash(*[F.col(r.bk) for r in M.LINKS[p.link].roles]))
+        intervals = intervals.select(*keys, "ldts", "ledts", "is_current", "rsrc").persist()
+        try:
+            self.store.replace_from(name, intervals.where("not is_current"), "ledts", ended, newest)
+            self.store.overwrite(open_name, intervals.where("is_current"))
+        finally:
+            intervals.unpersist()
+
+    def _hub_keys(self, hub_name: str) -> list[str]:
+        return [M.HUBS[hub_name].hk, M.HUBS[hub_name].bk]
+
+    def _hub_rows(self, hub_name: str, key: tuple):
+        return lambda rows: self.hub_stage(rows, key, *self._hub_keys(hub_name))
+
+    def _pair_keys(self, p) -> list[str]:
+        return [M.LINKS[p.link].hk, *[r.bk for r in M.LINKS[p.link].roles]]
+
+    def _pair_rows(self, p):
+        return lambda rows: self.pair_stage(rows, p)
 
     def hub_stage(self, rows: DataFrame, key: tuple, hk: str, bk: str) -> DataFrame:
         """Accepted rows with the hub's hash key and business key; incomplete keys skipped."""
@@ -424,90 +370,54 @@ class Warehouse:
         out = rows.filter(driver_ok).withColumns(cols)
         return out.withColumn(ln.hk, link_hash(*role_parts))
 
-    def _error_vault(self, arg=None) -> None:
-        """Error hub keyed by (file, row number) and one error satellite per source system."""
-        inc, hwm, have = self._inc, self._hwm, self.store.exists
-        name = "error_hub"
-        tables = [f.table_name for f in FEEDS if have(f.table_name)]
-        rej = None
-        for t in tables:
-            spec = FEEDS_BY_TABLE[t]
-            q = inc(name, t, False).filter(~F.col("is_check_ok")).select(
-                F.lit(spec.system).alias("source_system"), "rsrc", "row_number", "ldts", "raw_data", "chk_all_msg"
-            )
-            rej = q if rej is None else rej.unionByName(q)
-        keyed = rej.withColumn("hk_error", F.md5(key_text(F.col("rsrc"), F.col("row_number"))))
-        first = keyed.groupBy("hk_error").agg(F.min(F.struct("ldts", "rsrc", "row_number", "source_system")).alias("f"))
-        hub_rows = first.select(
-            "hk_error",
-            F.col("f.rsrc").alias("error_file"),
-            F.col("f.row_number").alias("error_row_number"),
-            F.col("f.ldts").alias("ldts"),
-            F.col("f.source_system").alias("source_system"),
-        )
-        existing = self.store.read_or_none(name)
-        if existing is not None:
-            hub_rows = hub_rows.join(existing.select("hk_error"), "hk_error", "left_anti")
-        self._append(name, hub_rows)
-        self._done(name, tables, hwm)
-        for system in SYSTEMS:
-            sname = f"error_{system}_sat"
-            sys_tables = [f.table_name for f in FEEDS if f.system == system and have(f.table_name)]
-            if not sys_tables:
-                continue
-            stage = None
-            for t in sys_tables:
-                q = inc(sname, t, False).filter(~F.col("is_check_ok")).select(
-                    "rsrc", "row_number", "ldts", "raw_data", "chk_all_msg"
-                )
-                stage = q if stage is None else stage.unionByName(q)
-            stage = stage.withColumn("hk_error", F.md5(key_text(F.col("rsrc"), F.col("row_number"))))
-            rows = satellite(stage, ["hk_error"], "hd_error", ["raw_data", "chk_all_msg"], self.store.read_or_none(sname))
-            self._append(sname, rows)
-            self._done(sname, sys_tables, hwm)
+    @staticmethod
+    def _rejected(tables, since) -> DataFrame:
+        frames = [since(t).filter(~F.col("is_check_ok")).select(
+            F.lit(FEEDS_BY_TABLE[t].system).alias("source_system"), "rsrc", "row_number", "ldts", "raw_data", "chk_all_msg") for t in tables]
+        return reduce(lambda a, b: a.unionByName(b), frames).withColumn("hk_error", F.md5(key_text(F.col("rsrc"), F.col("row_number"))))
+
+    def _error_hub(self, tables, since, stored) -> DataFrame:
+        """Rejected rows keyed by file and row number."""
+        first = self._rejected(tables, since).groupBy("hk_error").agg(
+            F.min(F.struct("ldts", "rsrc", "row_number", "source_system")).alias("f"))
+        rows = first.select(
+            "hk_error", F.col("f.rsrc").alias("error_file"), F.col("f.row_number").alias("error_row_number"), "f.ldts", "f.source_system")
+        return rows if stored is None else rows.join(stored.select("hk_error"), "hk_error", "left_anti")
+
+    def _error_sat(self, tables, since, stored) -> DataFrame:
+        return satellite(self._rejected(tables, since), ["hk_error"], "hd_error", ["raw_data", "chk_all_msg"], stored)
 
     # ------------------------------------------------------------ snapshot stage
-    def snapshot_stage(self, before: dict, after: dict) -> None:
-        new_days = None
-        for t, m in after.items():
-            rows = accepted(self.store.read(t))
-            if before.get(t) is not None:
-                rows = rows.filter(F.col("ldts") > F.lit(before[t]))
-            d = rows.select(F.to_date("ldts").alias("load_date"))
-            new_days = d if new_days is None else new_days.unionByName(d)
-        if new_days is not None:
-            days = new_days.distinct().withColumn("loaded_by_run", F.lit(True))
-            self.store.replace_partitions("load_days", days, ["load_date"])
-        load_days = self.load_days()
-        calendar = snap.snapshot_calendar(self.spark, self.settings.start, self.settings.today, load_days=load_days,
-                                          time_of_day=self.settings.time_of_day)
-        control = snap.reporting_snapshots(calendar, load_days)
-        self.store.overwrite("snapshot_control", control)
-        control = self.store.read("snapshot_control")
-        # PITs: snapshots not computed yet plus the days loaded in this run
-        this_run = new_days.distinct() if new_days is not None else None
-        self._run_all([(self._pit, (name, d, control, this_run)) for name, d in M.PITS.items()])
-
-    def _pit(self, item) -> None:
-        """Recompute a PIT for new snapshots and the days loaded in this run; replace those partitions."""
-        name, (hname, dk, sats), control, this_run = item
-        if not all(self.store.exists(x) for x in (hname, *sats)):
+    def snapshot_stage(self) -> None:
+        """Load days, reporting snapshots and point-in-time tables from the earliest changed day on."""
+        waiting = self.store.note("snapshots_wait_for", {})
+        if not waiting:
+            return
+        day = min(waiting.values())[:10] or None
+        with self.store.changes():
+            loads = [accepted(self._since(f.table_name, day)).select(F.to_date("ldts").alias("load_date"))
+                     for f in FEEDS if self.store.exists(f.table_name)]
+            days = reduce(lambda a, b: a.unionByName(b), loads).distinct().coalesce(1)
+            self.store.replace_from("load_days", days, "load_date", day)
+            calendar = snap.snapshot_calendar(self.spark, self.settings.start, self.settings.today, load_days=self.load_days(),
+                                              time_of_day=self.settings.time_of_day)
+            self.store.overwrite("snapshot_control", snap.reporting_snapshots(calendar, self.load_days()).coalesce(1))
+            start = f"{day} 00:00:00.000000" if day else None
+            self._run_all([(self._pit, name, p, start) for name, p in M.ALL_PITS.items()])
+            self.store.set_note("snapshots_wait_for", {})
+            self.store.set_note("built", uuid.uuid4().hex)
+
+    def _pit(self, name: str, p, start: str | None) -> None:
+        """Compute a point-in-time table for the snapshots from ``start`` on; earlier ones stay."""
+        if not all(self.store.exists(t) for t in (p.base, *p.tables.values())):
             return
-        h = M.HUBS[hname]
-        todo = control
-        old = self.store.read_or_none(name)
-        if old is not None:
-            done_max = old.agg(F.max("sdts")).collect()[0][0]
-            cond = F.col("sdts") > F.lit(done_max) if done_max is not None else F.lit(True)
-            if this_run is not None:
-                todo = control.join(F.broadcast(this_run), F.to_date("sdts") == F.col("load_date"), "left") \
-                    .filter(cond | F.col("load_date").isNotNull()).select(*control.columns)
-            else:
-                todo = control.filter(cond)
-        sat_frames = {M.pit_column(s): self.store.read(s).select(h.hk, "ldts") for s in sats}
-        rows = snap.pit(self.store.read(hname), h.hk, h.bk, sat_frames, todo, dk)
-        rows = rows.withColumn("snapshot_date", F.to_date("sdts"))
-        self.store.replace_partitions(name, rows, ["snapshot_date"])
+        start = start if self.store.exists(name) else None
+        todo = self.snapshots()
+        if start:
+            todo = todo.where(F.col("sdts") >= F.lit(start).cast("timestamp_ntz"))
+        tables = {column: self.table(t).select(p.hk, "ldts") for column, t in p.tables.items()}
+        rows = snap.pit(self.store.read(p.base), p.hk, list(p.bks), tables, todo, p.dimension_key)
+        self.store.replace_from(name, rows.withColumn("snapshot_date", F.to_date("sdts")), "sdts", start, partition_by=["snapshot_date"])
 
     def load_days(self) -> DataFrame:
         return self.store.read("load_days").select("load_date")
@@ -516,34 +426,29 @@ class Warehouse:
         """Reporting snapshots (persisted control table)."""
         return self.store.read("snapshot_control")
 
-    def _stored_state(self) -> str:
-        """Short name of what the store holds: its load marks and reporting snapshots."""
-        days = self.snapshots().agg(F.bit_xor(F.xxhash64("sdts")), F.count("*")).first()
-        return hashlib.md5(repr((sorted(self.load_marks().items()), tuple(days))).encode()).hexdigest()[:12]
-
     def derived(self, name: str, build) -> DataFrame:
-        """A business-layer table computed once per state of the stored vault and kept as a table.
+        """A table of the business layer, computed once per state of the vault and kept.
 
-        Snapshot views, line rules and dimensions are read by several marts;
-        storing them once keeps each mart's plan small and avoids computing
-        the same views again.  The table's name follows from the stored marks and
-        snapshots, so a new process on the same store never reads an outdated view.
+        Snapshot views, line rules and dimensions are read by several marts; storing them keeps each
+        mart's plan small.  After a run that changed something they are computed again when next read.
         """
-        with self._derived_lock:
-            if self._state is None:
-                self._state = self._stored_state()
-            key = f"{name}__{self._state}"
-            if not self.store.exists(key):
-                self.store.overwrite(key, build())
-        return self.store.read(key)
+        with self._view_lock:
+            built = self.store.note("built")
+            if built is None or self.store.note(f"view {name}") != built:
+                rows = build()
+                with self.store.changes():
+                    self.store.overwrite(name, rows)
+                    self.store.set_note(f"view {name}", built)
+        return self.store.read(name)
 
     def table(self, name: str) -> DataFrame:
-        """A stored table; PIT tables lose their partition helper and inactive snapshots."""
-        df = self.store.read(name)
-        if name in M.PITS:
-            df = snap.restrict_to_snapshots(df.drop("snapshot_date"), self.snapshots())
-        return df
+        """A stored table: intervals with the open ones, point-in-time tables without snapshots no longer reported."""
+        rows = self.store.read(name)
+        if self.store.exists(f"{name}__open"):
+            rows = rows.unionByName(self.store.read(f"{name}__open"))
+        if name in M.ALL_PITS:
+            rows = snap.restrict_to_snapshots(rows.drop("snapshot_date"), self.snapshots())
+        return rows
 
     def load(self, table: str) -> DataFrame:
         return self.store.read(table)
-

@@ -1,5 +1,5 @@
-"""Readers for landed deliveries: landed Parquet tables and raw delimited lines."""
+"""Readers for deliveries (landed Parquet tables, raw lines, text files) and the stores of the warehouse's tables."""
 
-from vaultline.sources.landed import read_landed, scan_delivery_files, scan_delivery_lines
+from vaultline.sources.landed import read_landed, scan_delivery_lines
 
-__all__ = ["read_landed", "scan_delivery_files", "scan_delivery_lines"]
+__all__ = ["read_landed", "scan_delivery_lines"]

@@ -12,11 +12,12 @@ Both are read by position with declared schemas; nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.lineage import feed_of_path
 from vaultline.functions.text import split_escaped
+from vaultline.operators.loading import FeedSpec, landed_rows, line_rows
 
 
 def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -48,28 +49,23 @@ def scan_delivery_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_delivery_files(spark: SparkSession, landing_root: str, glob: str = "*.csv") -> DataFrame:
-    """Read raw delivery files from a landing folder into ``(file_name, line_no, line)``.
+class LandedTables:
+    """Deliveries kept in landed tables.
 
-    The path kept in ``file_name`` starts at the ``ldts/`` folder.  Lines are
-    numbered per file from the split offset and a scan-time id, so the
-    numbering does not depend on how the file was split across tasks.
+    ``read`` returns a landed table by name; by default the Parquet tables of ``root``.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .option("lineSep", "\n")
-        .text(landing_root)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("seq"),
-        )
-    )
-    w = Window.partitionBy("path").orderBy("block", "seq")
-    return raw.select(
-        F.regexp_extract("path", r"(ldts/.*)$", 1).alias("file_name"),
-        F.row_number().over(w).cast("long").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
-    )
+
+    def __init__(self, spark: SparkSession, root: str = "", read=None):
+        self.read = read or (lambda table: read_landed(spark, root, table))
+
+    def files(self, spec: FeedSpec) -> dict[str, int]:
+        """Delivery files of a feed with their number of rows, which tells when more of a file has landed."""
+        rows = self.read(spec.landed_table or "feed_lines").where(F.col("file_name").startswith(spec.path_prefix))
+        return {r["file_name"]: r["count"] for r in rows.groupBy("file_name").count().collect()}
+
+    def rows(self, spec: FeedSpec, files: list[str]) -> DataFrame:
+        """Raw rows of some files of a feed."""
+        rows = self.read(spec.landed_table or "feed_lines").where(F.col("file_name").isin(files))
+        if spec.landed_table:
+            return landed_rows(rows, spec)
+        return line_rows(rows.where("line_no > 1").withColumn("fields", split_escaped(F.col("line"))), spec)

@@ -1,116 +1,53 @@
 """Stream landed delivery rows into the vault with the batch operators.
 
-The landed table is read as a file stream.  Each micro-batch is first kept
-in a landing table, one partition per batch id, written with partition
-overwrite so a replayed batch lands the same rows again.  Then the vault
-is brought up to date:
+The landed table is read as a file stream.  Each micro-batch is first kept in a landing table, one
+partition per batch, written with partition overwrite so that a replayed batch lands the same rows
+again.  An ordinary warehouse run then takes every delivery file of which more rows have landed than
+were loaded.  What such a run has to correct, it loads again from the earliest changed delivery on.
 
-* if every delivery in the batch is newer than the feed's high-water mark,
-  the run is an ordinary increment (deliveries processed in ``ldts`` order);
-* otherwise the batch holds a late delivery, the rest of a delivery that was
-  split over batches, or a replay after a crash; those deliveries are
-  reported and the vault is rebuilt from all landed rows into a new store.
-
-Either way the tables equal a batch load of everything landed so far, so the
-result depends neither on how rows are cut into micro-batches nor on the
-order deliveries arrive in.  Progress lives in the stream's checkpoint plus
-a small state file naming the current vault store and the last finished
-batch; a restart resumes from both.
+The tables therefore equal a batch load of everything landed so far, however rows are cut into
+micro-batches, in whatever order deliveries arrive and wherever the stream was stopped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.functions.lineage import delivery_ldts
 from vaultline.operators.loading import FeedSpec
 from vaultline.plans.warehouse import RunSettings, Warehouse
-from vaultline.sources.store import TableStore, _fs, read_text, work_root, write_text
+from vaultline.sources.history import HistoryStore
+from vaultline.sources.landed import LandedTables
+from vaultline.sources.store import TableStore, _fs, work_root
 
 
 class DeliveryStream:
-    """State and batch handler of one feed's stream."""
+    """Landing table, vault and batch handler of one feed's stream, all below ``root``."""
 
     def __init__(self, spark: SparkSession, spec: FeedSpec, root: str, settings: RunSettings | None = None):
-        self.spark = spark
-        self.spec = spec
-        self.root = root.rstrip("/")
-        self.settings = settings or RunSettings()
-        self.landing = TableStore(spark, f"{self.root}/landing")
-        self.state_file = f"{self.root}/state.json"
-        self.checkpoint = f"{self.root}/checkpoint"
-        state = self._read_state()
-        self.store_root = state.get("store")
-        self.done_batch = state.get("done", -1)
-        self.started_batch = state.get("started", -1)
-        if self.store_root is None:
-            self.store_root = f"{self.root}/vault-0"
-
-    # state file: small JSON on the shared file system, replaced whole
-    def _read_state(self) -> dict:
-        text = read_text(self.spark, self.state_file)
-        return json.loads(text) if text else {}
-
-    def _write_state(self, **kw) -> None:
-        state = {"store": self.store_root, "done": self.done_batch, "started": self.started_batch}
-        state.update(kw)
-        write_text(self.spark, self.state_file, json.dumps(state))
-        self.store_root, self.done_batch, self.started_batch = state["store"], state["done"], state["started"]
-
-    def warehouse(self) -> Warehouse:
-        store = TableStore(self.spark, self.store_root)
-        return Warehouse(self.spark, "", store, self.settings, landed_reader=self._landed)
-
-    def _landed(self, table: str) -> DataFrame:
-        if table != self.spec.landed_table:
-            raise KeyError(table)
-        return self.landing.read("rows").drop("batch_id")
+        self.spec, self.checkpoint = spec, f"{root.rstrip('/')}/checkpoint"
+        self.landing = TableStore(spark, f"{root.rstrip('/')}/landing")
+        source = LandedTables(spark, read=lambda table: self.landing.read("rows").drop("batch_id"))
+        self.warehouse = Warehouse(spark, "", HistoryStore(spark, f"{root.rstrip('/')}/vault"), settings or RunSettings(), source)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch handler."""
-        if batch_id <= self.done_batch:
-            return
+        """foreachBatch handler; a batch may come again after a stop."""
         self.landing.replace_partitions("rows", batch.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-        wh = self.warehouse()
-        marks = wh.load_marks()
-        mark = marks.get(self.spec.table_name)
-        times = [r["t"] for r in batch.select(delivery_ldts(F.col("file_name")).alias("t")).distinct().collect()]
-        replay = self.started_batch == batch_id
-        behind = mark is not None and any(t is not None and t <= mark for t in times)
-        if behind or replay:
-            now = dt.datetime.now().replace(microsecond=0)
-            if behind:
-                late = self.spark.createDataFrame(
-                    [(self.spec.table_name, t, mark, now) for t in times if t is not None and t <= mark],
-                    "table_name string, ldts timestamp_ntz, hwm_ldts timestamp_ntz, detected_at timestamp_ntz")
-                self.landing.append("late_deliveries", late)
-            self._write_state(store=f"{self.root}/vault-{batch_id + 1}", started=batch_id)
-        else:
-            self._write_state(started=batch_id)
-        self.warehouse().run(feeds=[self.spec])
-        self._write_state(done=batch_id)
-
-    def late_deliveries(self) -> DataFrame | None:
-        return self.landing.read_or_none("late_deliveries")
+        self.warehouse.run(feeds=[self.spec])
 
 
 def stream_feed(spark: SparkSession, landed_path: str, spec: FeedSpec, root: str | None = None,
                 settings: RunSettings | None = None, max_files_per_trigger: int | None = None) -> Warehouse:
     """Stream the landed rows at ``landed_path`` into a vault and wait until everything is consumed.
 
-    ``root`` holds checkpoint, landing table and vault stores; by default a new
-    folder in the session's shared work folder.  Returns the warehouse whose
-    tables hold the result.
+    ``root`` holds checkpoint, landing table and vault; a later call with the same ``root`` goes on
+    from there.  By default it is a new folder in the session's shared work folder.  Returns the
+    warehouse whose tables hold the result.
     """
-    root = root or f"{work_root(spark)}/stream-{spec.table_name}-{os.getpid()}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    handler = DeliveryStream(spark, spec, root, settings)
-    schema = spark.read.parquet(landed_path).schema
-    reader = spark.readStream.schema(schema)
+    handler = DeliveryStream(spark, spec, root or f"{work_root(spark)}/stream-{uuid.uuid4().hex[:12]}", settings)
+    reader = spark.readStream.schema(spark.read.parquet(landed_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     fs, p = _fs(spark, landed_path)
@@ -118,12 +55,11 @@ def stream_feed(spark: SparkSession, landed_path: str, spec: FeedSpec, root: str
         # a landed table kept as one file: watch its folder for that file name
         reader = reader.option("pathGlobFilter", p.getName())
         landed_path = p.getParent().toString()
-    stream = reader.parquet(landed_path)
     query = (
-        stream.writeStream.foreachBatch(handler.handle)
+        reader.parquet(landed_path).writeStream.foreachBatch(handler.handle)
         .option("checkpointLocation", handler.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return DeliveryStream(spark, spec, root, settings).warehouse()
+    return handler.warehouse
