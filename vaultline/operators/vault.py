@@ -245,6 +245,18 @@ def satellite(
     return changed.select(*key_cols, "ldts", "rsrc", hd, *payload)
 
 
+def set_hash(rows: DataFrame, key_cols: list[str], members: list[str]) -> DataFrame:
+    """Fingerprint ``_hd`` of each key's whole row set in a delivery, with the set's first ``rsrc``.
+
+    It combines a count and two order-independent sums of 64-bit member hashes, so it is built with
+    partial aggregates and never collects a group into one task.
+    """
+    member = hash_diff(*members)
+    sums = [F.sum(F.xxhash64(text).cast("decimal(20,0)")) for text in (member, F.concat(F.lit("#"), member))]
+    parts = [c.cast("string") for c in (F.count(F.lit(1)), *sums)]
+    return rows.groupBy(*key_cols, "ldts").agg(F.md5(F.concat_ws("|", *parts)).alias("_hd"), F.min("rsrc").alias("rsrc"))
+
+
 def ma_satellite(
     stage: DataFrame,
     key_cols: list[str],
@@ -254,28 +266,11 @@ def ma_satellite(
 ) -> DataFrame:
     """Multi-active satellite: the key's whole row set is stored again when any member changes.
 
-    The set fingerprint combines a count and two order-independent sums of
-    64-bit member hashes, so it is built with partial aggregates and never
-    collects a group into one task.  Changed sets are found by the ordinary
+    Changed sets are found by the ordinary
     satellite rule on ``(key, ldts, set hash)`` and their members joined back.
     """
     gk = key_cols[0]
-    member_text = hash_diff(*members)
-    with_h = stage.withColumns(
-        {
-            "_h1": F.xxhash64(member_text).cast("decimal(20,0)"),
-            "_h2": F.xxhash64(F.concat(F.lit("#"), member_text)).cast("decimal(20,0)"),
-        }
-    )
-    sets = with_h.groupBy(*key_cols, "ldts").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("_h1").alias("_s1"),
-        F.sum("_h2").alias("_s2"),
-        F.min("rsrc").alias("rsrc"),
-    )
-    sets = sets.withColumn(
-        hd, F.md5(F.concat_ws("|", F.col("_n").cast("string"), F.col("_s1").cast("string"), F.col("_s2").cast("string")))
-    ).withColumn("row_number", F.lit(0).cast("long"))
+    sets = set_hash(stage, key_cols, members).withColumnRenamed("_hd", hd).withColumn("row_number", F.lit(0).cast("long"))
     existing_sets = None
     if existing is not None:
         existing_sets = existing.select(*key_cols, "ldts", "rsrc", hd).dropDuplicates([gk, "ldts"])

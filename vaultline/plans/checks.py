@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.keys import hash_diff, link_hash, normalise_key
 from vaultline.operators import quality as Q
 from vaultline.operators import snapshots as snap
+from vaultline.operators.vault import set_hash
 from vaultline.plans import model as M
 from vaultline.plans.warehouse import Warehouse
 
@@ -156,3 +157,93 @@ def round_trip_roadshow(wh: Warehouse) -> DataFrame:
         .when(F.col("_has_oc").isNull(), "customer_link")
     )
     return j.select("ldts", "position_bk", failed.alias("failed")).filter(F.col("failed").isNotNull())
+
+
+# Which status tells that a key of a web feed is live; the two without one don't track departures.
+LIVE_BY = {
+    M.WS_ADDRESS: "deliveryadress_customer_ws_status", M.WS_ORDER: "order_ws_status", M.WS_POSITION: "position_ws_status",
+    M.WS_PRODUCT: "product_ws_status", M.WS_CATEGORY: "productcategory_hierarchy_ws_status",
+    M.WS_CARRIER: "deliveryservice_ws_status", M.WS_PARTNER: "associationpartner_ws_status",
+    M.WS_RESIDENCE: None, M.WS_SHIPMENT: None,
+}
+
+
+def _satellite_of(table: str):
+    """Name and definition of the satellite that a feed fills, if any."""
+    return next(((n, s) for n, s in {**M.SATELLITES, **M.MA_SATELLITES}.items() if s.source == table), (None, None))
+
+
+def _delivered_keys(wh: Warehouse, table: str) -> DataFrame:
+    """Accepted keys of a web feed per delivery: ``ldts``, ``key``, payload hash ``_hd`` and a hash per relationship."""
+    rows = wh.load(table).filter("is_check_ok")
+    links = [ln for ln in M.LINKS.values() if table in dict(ln.sources)]
+    name, sat = _satellite_of(table)
+    hub_name, columns = (sat.hub, sat.key) if sat else ("position_hub", ("bestellungid", "posid"))
+    hub = M.HUBS[hub_name]
+    rows = wh.hub_stage(rows, columns, hub.hk, hub.bk).withColumn("key", F.col(hub.bk))
+    if name in M.MA_SATELLITES:
+        return set_hash(rows, ["key"], sat.payload).select("ldts", "key", "_hd")
+    if table == M.WS_SHIPMENT:
+        event = [normalise_key(F.col(c)) for r in M.DELIVERY_EVENT["roles"] for c in M.DELIVERY_EVENT["keys"][r.name]]
+        rows = rows.withColumns({"key": link_hash(*event), "_event": link_hash(*event)})
+    for ln in links:
+        parts = [[normalise_key(F.col(c)) for c in dict(ln.sources)[table][r.name]] for r in ln.roles]
+        known = [F.when(reduce(lambda a, b: a & b, [x.isNotNull() for x in role]), part) for role in parts for part in role]
+        rows = rows.withColumn(f"_{ln.hk}", link_hash(*known))
+    if sat:
+        rows = rows.withColumn("_hd", hash_diff(*sat.payload))
+    carried = [c for c in rows.columns if c in ("_hd", "_event") or c.startswith("_hk_")]
+    return rows.groupBy("ldts", "key").agg(F.min(F.struct("row_number", hub.bk, *carried)).alias("f")).select(
+        "ldts", "key", f"f.{hub.bk}", *[f"f.{c}" for c in carried])
+
+
+def lost_and_extra_keys(wh: Warehouse, table: str) -> DataFrame:
+    """Keys of a web feed on which vault and delivery differ: ``ldts``, ``key`` and ``problem``.
+
+    Each delivery is compared with the vault as of its load time.  A key is lost if hub or event link lack
+    it, if its payload differs (by hash, NULL equal to NULL) or if a relationship has no link row.  A key
+    is extra if it was live but not delivered.
+    """
+    rows = _delivered_keys(wh, table)
+    deliveries = _deliveries_as_snapshots(wh.load(table))
+    name, sat = _satellite_of(table)
+    hub = M.HUBS[sat.hub if sat else "position_hub"]
+    found = [("hub", wh.table(sat.hub if sat else "position_hub").select(F.col(hub.bk).alias("_k"), F.col("ldts").alias("_t")),
+              F.col(hub.bk) if hub.bk in rows.columns else F.col("key"))]
+    if "_event" in rows.columns:
+        found.append(("event", wh.table("delivery_event_link").select(F.col("hk_delivery_l").alias("_k"), F.col("ldts").alias("_t")), F.col("_event")))
+    for link_name, ln in M.LINKS.items():
+        if f"_{ln.hk}" in rows.columns:
+            found.append((link_name, wh.table(link_name).select(F.col(ln.hk).alias("_k"), F.col("ldts").alias("_t")), F.col(f"_{ln.hk}")))
+    problem = F.lit(None).cast("string")
+    for what, keys, wanted in found:
+        rows = rows.join(keys, wanted == F.col("_k"), "left").withColumn(f"_no {what}", F.col("_t").isNull() | (F.col("_t") > F.col("ldts"))).drop("_k", "_t")
+        problem = F.coalesce(problem, F.when(F.col(f"_no {what}"), what))
+    if sat:
+        versions = wh.table(name).select(F.col(hub.bk).alias("key"), "ldts", F.col(sat.hd).alias("_stored")).distinct()
+        valid = snap.as_of(versions, "key", deliveries).join(versions, ["key", "ldts"]).select("key", F.col("sdts").alias("ldts"), "_stored")
+        rows = rows.join(valid, ["key", "ldts"], "left")
+        problem = F.coalesce(problem, F.when(~F.col("_stored").eqNullSafe(F.col("_hd")), "payload"))
+    lost = rows.select("ldts", "key", problem.alias("problem")).where("problem is not null")
+    if not LIVE_BY[table]:
+        return lost
+    status = wh.table(LIVE_BY[table]).select(F.col(hub.bk).alias("key"), *[c for c in wh.table(LIVE_BY[table]).columns if c.startswith("hk_")], "ldts", "cdc")
+    hk = next(c for c in status.columns if c.startswith("hk_"))
+    live = snap.as_of(status, hk, deliveries).join(status, [hk, "ldts"]).where("cdc = 'I'").select(F.col("sdts").alias("ldts"), "key").distinct()
+    return lost.unionByName(live.join(rows, ["ldts", "key"], "left_anti").withColumn("problem", F.lit("extra")))
+
+
+def round_trip_web_feeds(wh: Warehouse) -> DataFrame:
+    """Per delivery of nine web feeds: keys delivered, keys lost in the vault and keys live there but not delivered."""
+    frames = []
+    for table, live in LIVE_BY.items():
+        per_delivery = wh.load(table).select("ldts").distinct()
+        given = _delivered_keys(wh, table).groupBy("ldts").agg(F.count("*").alias("n_input"))
+        failed = lost_and_extra_keys(wh, table).groupBy("ldts").agg(
+            F.count_if(F.col("problem") != "extra").alias("n_missing"), F.count_if(F.col("problem") == "extra").alias("n_extra"))
+        counts = per_delivery.join(given, "ldts", "left").join(failed, "ldts", "left")
+        extra = F.coalesce("n_extra", F.lit(0)) if live else F.lit(None).cast("long")
+        frames.append(counts.select(
+            F.lit(table.removeprefix("load_webshop_")).alias("feed"), "ldts", F.coalesce("n_input", F.lit(0)).alias("n_input"),
+            F.coalesce("n_missing", F.lit(0)).alias("n_missing"), extra.alias("n_extra")))
+    return _union(frames)

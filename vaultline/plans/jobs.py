@@ -23,9 +23,11 @@ from vaultline.operators import snapshots as snap
 from vaultline.operators.loading import accepted
 from vaultline.plans import checks as C
 from vaultline.plans import dates as D
+from vaultline.plans import customers as P
 from vaultline.plans import marts as K
-
+from vaultline.plans import relationships as R
 from vaultline.plans.feeds import FEEDS
+from vaultline.plans.profiles import delivery_profile as _delivery_profile
 from vaultline.plans.warehouse import SYSTEMS, RunSettings, Warehouse
 from vaultline.sources.landed import read_landed, scan_delivery_lines as _scan
 from vaultline.sources.history import HistoryStore
@@ -70,28 +72,34 @@ def scan_delivery_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _scan(read_landed(spark, sf_dir, "feed_lines"))
 
 
-def _load_job(table: str):
+#: Load table behind each load job.
+LOAD_TABLES: dict[str, str] = {}
+
+
+def _load_job(name: str, table: str):
+    LOAD_TABLES[name] = table
+
     def job(spark: SparkSession, sf_dir: str) -> DataFrame:
         return warehouse(spark, sf_dir).load(table)
 
-    job.__name__ = table
+    job.__name__ = name
     job.__doc__ = f"Typed, checked and lineage-stamped rows of every delivery of ``{table}``."
     return job
 
 
-load_kunde = _load_job("load_webshop_kunde")
-load_wohnort = _load_job("load_webshop_wohnort")
-load_lieferadresse = _load_job("load_webshop_lieferadresse")
-load_bestellung = _load_job("load_webshop_bestellung")
-load_position = _load_job("load_webshop_position")
-load_lieferung = _load_job("load_webshop_lieferung")
-load_roadshow_bestellung = _load_job("load_roadshow_bestellung")
-load_produkt = _load_job("load_webshop_produkt")
-load_produktkategorie = _load_job("load_webshop_produktkategorie")
-load_ref_produkt_typ = _load_job("load_webshop_ref_produkt_typ")
-load_lieferdienst = _load_job("load_webshop_lieferdienst")
-load_vereinspartner = _load_job("load_webshop_vereinspartner")
-load_kategorie_termintreue = _load_job("load_misc_kategorie_termintreue")
+load_kunde = _load_job("load_kunde", "load_webshop_kunde")
+load_wohnort = _load_job("load_wohnort", "load_webshop_wohnort")
+load_lieferadresse = _load_job("load_lieferadresse", "load_webshop_lieferadresse")
+load_bestellung = _load_job("load_bestellung", "load_webshop_bestellung")
+load_position = _load_job("load_position", "load_webshop_position")
+load_lieferung = _load_job("load_lieferung", "load_webshop_lieferung")
+load_roadshow_bestellung = _load_job("load_roadshow_bestellung", "load_roadshow_bestellung")
+load_produkt = _load_job("load_produkt", "load_webshop_produkt")
+load_produktkategorie = _load_job("load_produktkategorie", "load_webshop_produktkategorie")
+load_ref_produkt_typ = _load_job("load_ref_produkt_typ", "load_webshop_ref_produkt_typ")
+load_lieferdienst = _load_job("load_lieferdienst", "load_webshop_lieferdienst")
+load_vereinspartner = _load_job("load_vereinspartner", "load_webshop_vereinspartner")
+load_kategorie_termintreue = _load_job("load_kategorie_termintreue", "load_misc_kategorie_termintreue")
 
 
 def quarantine_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,7 +120,8 @@ def error_vault(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fact_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The error mart."""
-    return K.fact_error(warehouse(spark, sf_dir))
+    wh = warehouse(spark, sf_dir)
+    return wh.derived("fact_error", lambda: K.fact_error(wh))
 
 
 def rejects_by_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,15 +132,11 @@ def rejects_by_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accepted rows per load table and delivery; a feed without any gets one row with NULL and 0."""
     wh = warehouse(spark, sf_dir)
-    now = F.lit(wh.settings.now or dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
-    frames = []
-    for spec in FEEDS:
-        counts = accepted(wh.load(spec.table_name)).groupBy(F.col("ldts").alias("file_ldts")).agg(
-            F.count(F.lit(1)).alias("rowcount"))
-        names = spark.createDataFrame([(spec.table_name,)], "table_name string")
-        frames.append(names.join(counts, F.lit(True), "left").select(
-            "table_name", "file_ldts", F.coalesce("rowcount", F.lit(0)).cast("long").alias("rowcount")))
-    return reduce(lambda a, b: a.unionByName(b), frames).withColumn("ldts", now)
+    counts = wh.table("load_audit")
+    run = counts.agg(F.max("ldts").alias("_run"))
+    names = spark.createDataFrame([(spec.table_name,) for spec in FEEDS], "table_name string")
+    return names.join(counts, "table_name", "left").crossJoin(F.broadcast(run)).select(
+        "table_name", "file_ldts", F.coalesce("rowcount", F.lit(0)).alias("rowcount"), F.coalesce("ldts", "_run").alias("ldts"))
 
 
 def load_days(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -147,12 +152,8 @@ def high_water_marks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def late_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Deliveries that landed after a newer delivery of the same feed had been loaded."""
-    wh = warehouse(spark, sf_dir)
-    if wh.store.exists("meta_late_deliveries"):
-        return wh.table("meta_late_deliveries")
-    return spark.createDataFrame([], "table_name string, rsrc string, ldts timestamp_ntz, hwm_ldts timestamp_ntz, "
-                                     "detected_at timestamp_ntz")
+    """Delivery files that landed after a newer delivery of the same feed had been loaded."""
+    return warehouse(spark, sf_dir).table("meta_late_deliveries")
 
 
 # ---------------------------------------------------------------------- raw vault tables
@@ -247,7 +248,30 @@ def customer_snapshot_view(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def position_snapshot_view(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return K.position_snapshot_view(warehouse(spark, sf_dir))
+    return K.position_snapshot_view(warehouse(spark, sf_dir)).drop("hk_position_h")
+
+
+def order_snapshot_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Live orders at each reporting snapshot with the attributes valid then."""
+    return K.order_snapshot_view(warehouse(spark, sf_dir))
+
+
+def link_snapshot_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return R.link_snapshot_views(warehouse(spark, sf_dir))
+
+
+def link_status_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return R.link_status_history(warehouse(spark, sf_dir))
+
+
+def roadshow_line_product_validity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validity of each roadshow line's product: from its first sighting on, for ever."""
+    return warehouse(spark, sf_dir).table("position_product_rs_effectivity").select(
+        "hk_position_product_l", "position_bk", "product_bk", "ldts", "ledts", "is_current", "rsrc")
+
+
+def point_in_time_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return R.point_in_time_tables(warehouse(spark, sf_dir))
 
 
 def order_customer_snapshot_view(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -280,11 +304,13 @@ def dim_productcategory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dim_delivery_adherence(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return K.dim_delivery_adherence(warehouse(spark, sf_dir))
+    wh = warehouse(spark, sf_dir)
+    return wh.derived("dim_delivery_adherence", lambda: K.dim_delivery_adherence(wh))
 
 
 def dim_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return K.dim_customer(warehouse(spark, sf_dir))
+    wh = warehouse(spark, sf_dir)
+    return wh.derived("dim_customer", lambda: K.dim_customer(wh))
 
 
 def dim_product(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -292,7 +318,8 @@ def dim_product(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dim_product_type(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return K.dim_product_type(warehouse(spark, sf_dir))
+    wh = warehouse(spark, sf_dir)
+    return wh.derived("dim_product_type", lambda: K.dim_product_type(wh))
 
 
 def dim_associationpartner(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -322,6 +349,35 @@ def check_sales_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return K.check_sales_totals(sales_kpis(spark, sf_dir), expected)
 
 
+def revenue_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse(spark, sf_dir)
+    return K.revenue_changes(K.fact_sales(wh), wh.snapshots())
+
+
+def sales_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return K.sales_dashboard(warehouse(spark, sf_dir))
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse(spark, sf_dir)
+    return K.products_bought_together(K.products_of_lines(wh, K.sales_lines(wh)[0]))
+
+
+def customer_history_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse(spark, sf_dir)
+    return wh.derived("customer_history_dimension", lambda: P.customer_history_dimension(wh))
+
+
+def customer_identities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse(spark, sf_dir)
+    return wh.derived("customer_identities", lambda: P.customer_identities(wh))
+
+
+def delivery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every column of every delivery, profiled against the delivery before."""
+    return _delivery_profile(warehouse(spark, sf_dir))
+
+
 def revenue_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = warehouse(spark, sf_dir)
     return K.revenue_by_product(wh, K.sales_lines(wh)[0])
@@ -353,7 +409,8 @@ def fiscal_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def role_date_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return D.role_date_dimensions(fiscal_calendar(spark, sf_dir))
+    wh = warehouse(spark, sf_dir)
+    return wh.derived("role_date_dimensions", lambda: D.role_date_dimensions(fiscal_calendar(spark, sf_dir)))
 
 
 def date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -388,6 +445,10 @@ def round_trip_roadshow(spark: SparkSession, sf_dir: str) -> DataFrame:
     return C.round_trip_roadshow(warehouse(spark, sf_dir))
 
 
+def round_trip_web_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return C.round_trip_web_feeds(warehouse(spark, sf_dir))
+
+
 def check_band_continuity(spark: SparkSession, sf_dir: str) -> DataFrame:
     from vaultline.operators.quality import check_band_continuity as band_check
 
@@ -476,6 +537,18 @@ def warehouse_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _row_counts({name: wh.table(name) for name in STORED_TABLES})
 
 
+def resume_interrupted_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stop a run after its load tables, finish it with a second one, and count the rows of every table."""
+    store = HistoryStore.fresh(spark, "resumed")
+    Warehouse(spark, sf_dir, store, RunSettings()).load_stage()
+    wh = Warehouse(spark, sf_dir, HistoryStore(spark, store.root), RunSettings())
+    wh.run()
+    rejected = reduce(lambda a, b: a.unionByName(b), [wh.table(f"quarantine_{s}") for s in SYSTEMS])
+    return _row_counts({
+        **{name: wh.load(table) for name, table in LOAD_TABLES.items()}, "quarantine_rejects": rejected,
+        "load_days": wh.load_days(), "reporting_snapshots": wh.snapshots(), **{name: wh.table(name) for name in STORED_TABLES}})
+
+
 # ---------------------------------------------------------------------- streams
 def stream_roadshow_to_vault(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Roadshow deliveries streamed into the vault; returns the resulting roadshow line satellite."""

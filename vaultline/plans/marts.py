@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.keys import UNKNOWN_KEY, dimension_key, hub_hash, normalise_key
+from vaultline.functions.keys import UNKNOWN_KEY, dimension_key, hub_hash
 from vaultline.operators import snapshots as snap
 from vaultline.plans.warehouse import Warehouse
 
@@ -99,7 +99,7 @@ def _position_snapshot_view(wh: Warehouse) -> DataFrame:
     has_status = F.col("ws_cdc").isNotNull() | F.col("rs_cdc").isNotNull()
     all_deleted = (F.coalesce("ws_cdc", F.lit("D")) == "D") & (F.coalesce("rs_cdc", F.lit("D")) == "D")
     return v.filter(~(has_status & all_deleted)).select(
-        "sdts", "position_bk", "hk_position_d",
+        "sdts", "position_bk", "hk_position_h", "hk_position_d",
         F.coalesce("has_ws_data", F.lit(False)).alias("has_ws_data"),
         F.coalesce("has_rs_data", F.lit(False)).alias("has_rs_data"),
         "menge", "preis", "spezlieferadrid", "menge_rs", "preis_rs", "rabatt_rs", "kaufdatum_rs", "kreditkarte_rs",
@@ -107,6 +107,29 @@ def _position_snapshot_view(wh: Warehouse) -> DataFrame:
     )
 
 
+def order_snapshot_view(wh: Warehouse) -> DataFrame:
+    return wh.derived("order_snapshot_view", lambda: _order_snapshot_view(wh))
+
+
+def _order_snapshot_view(wh: Warehouse) -> DataFrame:
+    """Live orders of both channels: an order is hidden once every source with a status has deleted it."""
+    hub = wh.table("order_hub").select("hk_order_h", "ldts", "rsrc")
+    sat = wh.table("order_ws_sat").select(
+        "hk_order_h", F.col("ldts").alias("ldts_order_ws_s"), F.lit(True).alias("has_ws_data"),
+        "allglieferadrid", "bestelldatum", "wunschdatum", "rabatt")
+    ws_sts = wh.table("order_ws_status").select("hk_order_h", F.col("ldts").alias("ldts_order_ws_sts"), F.col("cdc").alias("ws_cdc"))
+    rs_sts = wh.table("order_rs_status").select("hk_order_h", F.col("ldts").alias("ldts_order_rs_sts"), F.col("cdc").alias("rs_cdc"))
+    v = (
+        wh.table("order_pit").join(sat, ["hk_order_h", "ldts_order_ws_s"], "left")
+        .join(ws_sts, ["hk_order_h", "ldts_order_ws_sts"], "left")
+        .join(rs_sts, ["hk_order_h", "ldts_order_rs_sts"], "left")
+        .join(hub, "hk_order_h")
+    )
+    return v.filter(F.coalesce("ws_cdc", "rs_cdc").isNull() | (F.col("ws_cdc") != "D") | (F.col("rs_cdc") != "D")).select(
+        "sdts", "order_bk", "hk_order_h", "hk_order_d", "ldts", "rsrc", F.coalesce("has_ws_data", F.lit(False)).alias("has_ws_data"),
+        "allglieferadrid", "bestelldatum", "wunschdatum", "rabatt")
+
+
 def order_customer_snapshot_view(wh: Warehouse) -> DataFrame:
     return wh.derived("order_customer_snapshot_view", lambda: _order_customer_snapshot_view(wh))
 
@@ -221,16 +244,21 @@ def partner_attribution(wh: Warehouse, bridge: DataFrame | None = None) -> DataF
 
 def _web_price(preis: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(preis, "[€\\s]", ""), ",", ".")
-    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), text.cast("decimal(20,8)"))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), text.cast("decimal(31,12)"))
 
 
-def _part_of(total: Column, share: Column) -> Column:
-    """``total`` (decimal(38,8)) times ``share`` (decimal(18,14)), rounded half up once, to 12 places.
+# A decimal holds 38 digits, so factors are multiplied in two parts, each exact by itself.
+def _product(price: Column, amount: Column) -> Column:
+    """``price`` (decimal(31,12)) times ``amount`` (decimal(18,0)), exact."""
+    cents = (price % F.lit(1)).cast("decimal(13,12)")
+    whole = (price - cents).cast("decimal(19,0)")
+    return (whole * amount).cast("decimal(37,12)") + (cents * amount).cast("decimal(37,12)")
 
-    The whole product would have more digits than a decimal holds, so the total is multiplied in two parts.
-    """
-    step = F.lit(Decimal(10**11))
-    low = (total % step).cast("decimal(19,8)")
+
+def _part_of(total: Column, share: Column) -> Column:
+    """``total`` (decimal(38,12)) times ``share`` (decimal(17,14)), rounded half up once, to 12 places."""
+    step = F.lit(Decimal(10**8))
+    low = (total % step).cast("decimal(20,12)")
     high = ((total - low) / step).cast("decimal(19,0)")
     return (high * share * step).cast("decimal(37,12)") + (low * share).cast("decimal(37,12)")
 
@@ -238,8 +266,9 @@ def _part_of(total: Column, share: Column) -> Column:
 def sales_line_measures(wh: Warehouse, psv: DataFrame | None = None) -> DataFrame:
     """Quantity, price, discount, gross sales and revenue of every line at every reporting snapshot.
 
-    Roadshow lines take the roadshow's values, others the web shop's.  Prices have up to 12 digits before
-    the point and 8 after it, quantities 17 digits, rates 4 and 10; a larger value is an error, never NULL.
+    Roadshow lines take the roadshow's values, others the web shop's.  Prices have up to 19 digits before
+    the point and 12 after it, quantities 18 digits, and amounts of money 25 before the point; a larger
+    value is an error, never NULL.
     """
     psv = psv if psv is not None else position_snapshot_view(wh)
     orders = _as_of_rows(wh.table("order_ws_sat"), "hk_order_h", wh.snapshots()).select(
@@ -249,18 +278,18 @@ def sales_line_measures(wh: Warehouse, psv: DataFrame | None = None) -> DataFram
     src = F.when(F.col("has_rs_data"), "rs").when(F.col("has_ws_data"), "ws").otherwise("--")
     is_rs = src == "rs"
     amount = F.when(is_rs, F.col("menge_rs")).otherwise(F.col("menge"))
-    price = F.when(is_rs, F.col("preis_rs").cast("decimal(20,8)")).otherwise(_web_price(F.col("preis")))
+    price = F.when(is_rs, F.col("preis_rs").cast("decimal(31,12)")).otherwise(_web_price(F.col("preis")))
     rate = F.when(is_rs, F.col("rabatt_rs")).when(src == "ws", F.col("_order_rate")).cast("decimal(14,10)")
     out = lines.select("sdts", "position_bk", src.alias("ordersource"), amount.alias("amount"), price.alias("price"),
                        rate.alias("rate"))
     # Roadshow lines are discounted by the rate, and what is left by another 2 %.
     share = (
-        F.when(F.col("ordersource") == "rs", (F.col("rate") * F.lit(Decimal("0.0098")) + F.lit(Decimal("0.02"))).cast("decimal(18,14)"))
-        .when(F.col("ordersource") == "ws", (F.col("rate") * F.lit(Decimal("0.01"))).cast("decimal(18,14)"))
-        .otherwise(F.lit(0).cast("decimal(18,14)"))
+        F.when(F.col("ordersource") == "rs", (F.col("rate") * F.lit(Decimal("0.0098")) + F.lit(Decimal("0.02"))).cast("decimal(17,14)"))
+        .when(F.col("ordersource") == "ws", (F.col("rate") * F.lit(Decimal("0.01"))).cast("decimal(17,14)"))
+        .otherwise(F.lit(0).cast("decimal(17,14)"))
     )
-    out = out.withColumns({"gross_profit": F.col("price") * F.col("amount").cast("decimal(17,0)"), "share": share})
-    left = (F.lit(1) - F.col("share")).cast("decimal(18,14)")
+    out = out.withColumns({"gross_profit": _product(F.col("price"), F.col("amount").cast("decimal(18,0)")), "share": share})
+    left = (F.lit(1) - F.col("share")).cast("decimal(17,14)")
     no_source = F.col("ordersource") == "--"
     return out.select(
         "sdts", "position_bk", "ordersource", F.col("amount").cast("decimal(38,0)").alias("amount"),
@@ -352,6 +381,10 @@ def dim_customer(wh: Warehouse, csv: DataFrame | None = None) -> DataFrame:
 
 
 def dim_product(wh: Warehouse) -> DataFrame:
+    return wh.derived("dim_product", lambda: _dim_product(wh))
+
+
+def _dim_product(wh: Warehouse) -> DataFrame:
     pit = wh.table("product_pit")
     sat = wh.table("product_ws_sat").withColumnRenamed("ldts", "ldts_product_ws_s").drop("product_bk", "rsrc")
     sts = wh.table("product_ws_status").select("hk_product_h", F.col("ldts").alias("ldts_product_ws_sts"), "cdc")
@@ -366,6 +399,10 @@ def dim_product_type(wh: Warehouse) -> DataFrame:
 
 
 def dim_associationpartner(wh: Warehouse) -> DataFrame:
+    return wh.derived("dim_associationpartner", lambda: _dim_associationpartner(wh))
+
+
+def _dim_associationpartner(wh: Warehouse) -> DataFrame:
     snaps = wh.snapshots()
     hub = wh.table("associationpartner_hub")
     base = hub.join(F.broadcast(snaps.select("sdts")), F.col("ldts") <= F.col("sdts")).select(
@@ -378,6 +415,10 @@ def dim_associationpartner(wh: Warehouse) -> DataFrame:
 
 
 def dim_productcategory(wh: Warehouse) -> DataFrame:
+    return wh.derived("dim_productcategory", lambda: _dim_productcategory(wh))
+
+
+def _dim_productcategory(wh: Warehouse) -> DataFrame:
     snaps = wh.snapshots()
     names = _as_of_rows(wh.table("productcategory_ws_sat"), "hk_productcategory_h", snaps).select(
         "sdts", F.col("productcategory_bk").alias("bk"), "name")
@@ -423,14 +464,18 @@ def check_sales_totals(kpis: DataFrame, expected: DataFrame) -> DataFrame:
     ).orderBy("ordersource", "reporting_date")
 
 
+def products_of_lines(wh: Warehouse, measures: DataFrame) -> DataFrame:
+    """``product_bk`` of every line at every snapshot: a roadshow line's key names it, a web line's link does."""
+    linked = in_force(wh.table("position_product_ws_effectivity"), wh.snapshots()).filter(
+        F.col("product_bk").isNotNull()).groupBy("sdts", "position_bk").agg(F.max("product_bk").alias("_linked"))
+    named = F.regexp_extract(F.col("position_bk"), r"_([^_]*)$", 1)
+    return measures.join(linked, ["sdts", "position_bk"], "left").withColumn(
+        "product_bk", F.when(F.col("ordersource") == "rs", named).otherwise(F.col("_linked"))).drop("_linked")
+
+
 def revenue_by_product(wh: Warehouse, measures: DataFrame | None = None) -> DataFrame:
     measures = measures if measures is not None else sales_line_measures(wh)
-    eff = in_force(wh.table("position_product_ws_effectivity"), wh.snapshots()).filter(
-        F.col("product_bk").isNotNull()).groupBy("sdts", "position_bk").agg(F.max("product_bk").alias("_ws_product"))
-    rs_product = F.regexp_extract(F.col("position_bk"), r"_([^_]*)$", 1)
-    lines = measures.join(eff, ["sdts", "position_bk"], "left").withColumn(
-        "product_bk", F.when(F.col("ordersource") == "rs", rs_product).otherwise(F.col("_ws_product")))
-    return lines.filter(F.col("product_bk").isNotNull()).groupBy(
+    return products_of_lines(wh, measures).filter(F.col("product_bk").isNotNull()).groupBy(
         F.to_date("sdts").alias("reporting_date"), "product_bk").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("gross_profit").cast("decimal(38,12)").alias("gross_profit"),
@@ -440,8 +485,6 @@ def revenue_by_product(wh: Warehouse, measures: DataFrame | None = None) -> Data
 
 def top_products(by_product: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best products by revenue per reporting date (a top-k report)."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("reporting_date").orderBy(F.col("revenue").desc(), F.col("product_bk").asc())
     ranked = by_product.filter(F.col("revenue").isNotNull()).withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).select("reporting_date", F.col("rank").cast("int"), "product_bk", "revenue")
@@ -467,78 +510,127 @@ def open_order_backlog(measures: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def fact_sales(wh: Warehouse) -> DataFrame:
-    """The sales fact: every live order line at every reporting snapshot.
+    return wh.derived("fact_sales", lambda: _fact_sales(wh))
+
 
-    Measures and dates come from the line rules; the ten dimension keys point
-    at the dimension rows valid at the snapshot and fall back to the unknown
-    key where the reference is missing.
+def _fact_sales(wh: Warehouse) -> DataFrame:
+    """The sales fact: every live line of a live order at every reporting snapshot.
+
+    Measures and dates come from the line rules; the dimension keys point at the dimension rows valid
+    at the snapshot and are the unknown key where there is none.  If an order has several customers or
+    partner clubs at a snapshot, the lowest key counts.  The address is the one shipped to, of several
+    shipments the last (lowest key on one day); an unshipped line has none.
+
+    Customer and club are looked up per order, category and type per product, so the lines themselves
+    are only joined on their own key, their order and their product.
     """
-    snaps = wh.snapshots()
-    psv = position_snapshot_view(wh)
-    csv = customer_snapshot_view(wh)
-    m, st = sales_lines(wh)
-    bands = dim_delivery_adherence(wh)
-    order_hub = wh.table("order_hub").select("order_bk", "hk_order_h")
+    snaps, line, order, product = wh.snapshots(), ["sdts", "position_bk"], ["sdts", "order_bk"], ["sdts", "product_bk"]
+    measures, status = sales_lines(wh)
+    bridge = order_customer_bridge(wh)
+    customers = bridge.groupBy(*order).agg(F.min("customer_bk").alias("customer_bk")).join(
+        customer_snapshot_view(wh).select("sdts", "customer_bk", "hk_customer_d"), ["sdts", "customer_bk"], "left")
+    clubs = wh.derived("partner_attribution", lambda: partner_attribution(wh, bridge)).groupBy(*order).agg(
+        F.min("associationpartner_bk").alias("associationpartner_bk")).join(
+        dim_associationpartner(wh), ["sdts", "associationpartner_bk"], "left")
+    orders = order_snapshot_view(wh).select(*order, "hk_order_h").join(customers, order, "left").join(clubs, order, "left")
+
+    category = in_force(wh.table("product_productcategory_ws_effectivity"), snaps).filter(
+        F.col("productcategory_bk").isNotNull()).groupBy(*product).agg(F.max("productcategory_bk").alias("id_level3"))
+    types = wh.table("product_type_ref_hub").select(F.col("product_type_nk").alias("known_type")).distinct()
+    products = (
+        dim_product(wh).select(*product, "hk_product_d", F.col("typ").cast("string").alias("typ"))
+        .join(category, product, "full")
+        .join(dim_productcategory(wh).select("sdts", "id_level3", "hk_productcategory_d"), ["sdts", "id_level3"], "left")
+        .join(types, F.col("typ") == F.col("known_type"), "left")
+    )
+    shipped = delivery_snapshot(wh).groupBy(*line).agg(F.min(F.struct(
+        -F.unix_date("lieferdatum"), "deliveryadress_bk")).alias("last")).select(*line, "last.deliveryadress_bk")
+    bands = dim_delivery_adherence(wh).select("sdts", "rating", "hk_category_deliveryadherence_d")
     lines = (
-        m.join(st, ["sdts", "position_bk"])
+        products_of_lines(wh, measures).join(status, line)
+        .join(position_snapshot_view(wh).select(*line, "hk_position_h"), line).join(shipped, line, "left")
         .withColumn("order_bk", order_of_position(F.col("position_bk")))
-        .join(order_hub, "order_bk")
-        .join(wh.table("position_hub").select("position_bk", "hk_position_h"), "position_bk")
-    )
-    # product and its category / type as of the snapshot
-    eff = in_force(wh.table("position_product_ws_effectivity"), snaps).filter(F.col("product_bk").isNotNull()) \
-        .groupBy("sdts", "position_bk").agg(F.max("product_bk").alias("_ws_product"))
-    lines = lines.join(eff, ["sdts", "position_bk"], "left").withColumn(
-        "product_bk",
-        F.when(F.col("ordersource") == "rs", F.regexp_extract(F.col("position_bk"), r"_([^_]*)$", 1))
-        .otherwise(F.col("_ws_product")))
-    products = wh.derived("dim_product", lambda: dim_product(wh)).select(
-        "sdts", "product_bk", "hk_product_d", F.col("typ").cast("string").alias("_typ"))
-    lines = lines.join(products, ["sdts", "product_bk"], "left")
-    cat = in_force(wh.table("product_productcategory_ws_effectivity"), snaps).filter(
-        F.col("productcategory_bk").isNotNull()).groupBy("sdts", "product_bk").agg(
-        F.max("productcategory_bk").alias("id_level3"))
-    cats = wh.derived("dim_productcategory", lambda: dim_productcategory(wh)).select(
-        "sdts", "id_level3", "hk_productcategory_d")
-    lines = lines.join(cat, ["sdts", "product_bk"], "left").join(cats, ["sdts", "id_level3"], "left")
-    types = wh.table("product_type_ref_hub").select(F.col("product_type_nk").alias("_typ")).distinct()
-    lines = lines.join(types.withColumn("_type_known", F.lit(True)), "_typ", "left")
-    # customer and partner
-    bridge = order_customer_bridge(wh)
-    cust = bridge.groupBy("sdts", "order_bk").agg(F.min("customer_bk").alias("customer_bk"))
-    lines = lines.join(cust, ["sdts", "order_bk"], "left").join(
-        csv.select("sdts", "customer_bk", "hk_customer_d"), ["sdts", "customer_bk"], "left")
-    partners = wh.derived("partner_attribution", lambda: partner_attribution(wh, bridge)).groupBy("sdts", "order_bk").agg(
-        F.min("associationpartner_bk").alias("associationpartner_bk"))
-    lines = lines.join(partners, ["sdts", "order_bk"], "left").join(
-        wh.derived("dim_associationpartner", lambda: dim_associationpartner(wh)).select(
-            "sdts", "associationpartner_bk", "hk_associationpartner_d"),
-        ["sdts", "associationpartner_bk"], "left")
-    # delivery address: the line's special address, else the order's general one
-    orders = _as_of_rows(wh.table("order_ws_sat"), "hk_order_h", snaps).select(
-        "sdts", "order_bk", "allglieferadrid")
-    pos_addr = psv.select("sdts", "position_bk", "spezlieferadrid")
-    lines = lines.join(orders, ["sdts", "order_bk"], "left").join(pos_addr, ["sdts", "position_bk"], "left")
-    addr = normalise_key(F.coalesce(F.col("spezlieferadrid"), F.col("allglieferadrid")).cast("string"))
-    band_keys = bands.select("sdts", "rating", "hk_category_deliveryadherence_d")
-    lines = lines.join(F.broadcast(band_keys), ["sdts", "rating"], "left")
-    unknown = F.lit(UNKNOWN_KEY)
+        .join(orders, order).join(products, product, "left").join(F.broadcast(bands), ["sdts", "rating"], "left")
+    )
+
+    def known(key: Column | str, name: str) -> Column:
+        return F.coalesce(key, F.lit(UNKNOWN_KEY)).alias(name)
+
     return lines.select(
-        F.col("sdts").alias("reporting_date"),
-        "hk_order_h", "hk_position_h",
-        F.coalesce("hk_product_d", unknown).alias("hk_product_d"),
-        F.coalesce("hk_productcategory_d", unknown).alias("hk_productcategory_d"),
-        F.coalesce(hub_hash(F.col("customer_bk")), unknown).alias("hk_customer_h"),
-        F.coalesce("hk_customer_d", unknown).alias("hk_customer_d"),
-        F.coalesce(hub_hash(addr), unknown).alias("hk_deliveryadress_h"),
-        F.coalesce("hk_associationpartner_d", unknown).alias("hk_associationpartner_d"),
-        F.coalesce("hk_category_deliveryadherence_d", unknown).alias("hk_category_deliveryadherence_d"),
-        F.when(F.col("_type_known"), F.col("_typ")).otherwise(unknown).alias("product_type_nk"),
+        F.col("sdts").alias("reporting_date"), "hk_order_h", "hk_position_h",
+        known("hk_product_d", "hk_product_d"), known("hk_productcategory_d", "hk_productcategory_d"),
+        known(hub_hash(F.col("customer_bk")), "hk_customer_h"), known("hk_customer_d", "hk_customer_d"),
+        known(hub_hash(F.col("deliveryadress_bk")), "hk_deliveryadress_h"),
+        known("hk_associationpartner_d", "hk_associationpartner_d"),
+        known("hk_category_deliveryadherence_d", "hk_category_deliveryadherence_d"), known("known_type", "product_type_nk"),
         "order_bk", "position_bk", "ordersource", "amount", "price", "discount", "gross_profit", "revenue",
         "sales_date", "requested_date", "delivery_date", "openorder",
     )
 
 
+def revenue_changes(fact: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """How revenue moved from each reporting date to the next: lines that are new, gone or changed, per source.
+
+    Each line is counted for its own date as later and for the next date as earlier, so both meet in one grouping.
+    """
+    line = ["reporting_date", "ordersource", "position_bk"]
+    dates = snapshots.select(F.to_date("sdts").alias("reporting_date")).distinct()
+    following = dates.withColumn("next", F.lead("reporting_date").over(Window.orderBy("reporting_date"))).where("next is not null")
+    rows = fact.select(F.to_date("reporting_date").alias("reporting_date"), "ordersource", "position_bk", "revenue")
+    later = rows.select(*line, F.struct("revenue").alias("later"))
+    earlier = rows.join(F.broadcast(following), "reporting_date").select(
+        F.col("next").alias("reporting_date"), "ordersource", "position_bk", F.struct("revenue").alias("earlier"))
+    both = later.unionByName(earlier, allowMissingColumns=True).groupBy(*line).agg(
+        F.max("later").alias("later"), F.max("earlier").alias("earlier"))
+    change = F.when(F.col("earlier").isNull(), "new").when(F.col("later").isNull(), "gone").when(
+        ~F.col("earlier.revenue").eqNullSafe(F.col("later.revenue")), "changed")
+    zero = F.lit(0).cast("decimal(38,12)")
+    difference = F.sum(F.coalesce("later.revenue", zero)) - F.sum(F.coalesce("earlier.revenue", zero))
+    return both.withColumn("change", change).where("change is not null").groupBy("reporting_date", "ordersource", "change").agg(
+        F.count("*").alias("n_lines"), difference.cast("decimal(38,12)").alias("revenue_change"))
+
+
+def sales_dashboard(wh: Warehouse) -> DataFrame:
+    """Figures of the sales fact by date, source, club, main category, product type and punctuality."""
+    types = wh.table("product_type_ref_sat").groupBy("product_type_nk").agg(F.max_by("bezeichnung", "ldts").alias("product_type"))
+    rows = (
+        fact_sales(wh)
+        .join(dim_associationpartner(wh).select("hk_associationpartner_d", "associationpartner_bk"), "hk_associationpartner_d", "left")
+        .join(dim_productcategory(wh).select("hk_productcategory_d", "id_level1", "name_level1"), "hk_productcategory_d", "left")
+        .join(types.withColumnRenamed("product_type_nk", "known_type"), F.col("product_type_nk") == F.col("known_type"), "left")
+        .join(dim_delivery_adherence(wh).select("hk_category_deliveryadherence_d", "rating"), "hk_category_deliveryadherence_d", "left")
+    )
+    groups = ["ordersource", "associationpartner_bk", "id_level1", "name_level1", "product_type_nk", "product_type", "rating"]
+    sums = [F.sum(c).cast("decimal(38,12)").alias(c) for c in ("gross_profit", "discount", "revenue")]
+    return rows.drop("product_type_nk").withColumnRenamed("known_type", "product_type_nk").groupBy(
+        F.to_date("reporting_date").alias("reporting_date"), *groups).agg(
+        F.count("*").alias("n_lines"), F.countDistinct("order_bk").alias("n_orders"),
+        F.countDistinct(F.when(F.col("hk_customer_h") != UNKNOWN_KEY, F.col("hk_customer_h"))).alias("n_customers"), *sums)
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products in one order per snapshot, with how much likelier they are than by chance (``lift``).
+
+    ``lines`` have ``sdts``, ``position_bk`` and ``product_bk``.  Orders hold few products, so pairs are
+    made inside each order and counted before they are shuffled.
+    """
+    orders = lines.where("product_bk is not null").groupBy(
+        F.to_date("sdts").alias("reporting_date"), order_of_position(F.col("position_bk")).alias("order_bk")).agg(
+        F.array_sort(F.collect_set("product_bk")).alias("products"))
+    totals = orders.groupBy("reporting_date").agg(F.count("*").alias("_all"))
+    single = orders.select("reporting_date", F.explode("products").alias("product")).groupBy("reporting_date", "product").agg(
+        F.count("*").alias("n"))
+    pairs = orders.select("reporting_date", "products", F.posexplode("products").alias("at", "product_a")).select(
+        "reporting_date", "product_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b"))
+    counted = pairs.groupBy("reporting_date", "product_a", "product_b").agg(F.count("*").alias("n_orders"))
+    for side in "ab":
+        counted = counted.join(single.select("reporting_date", F.col("product").alias(f"product_{side}"),
+                                             F.col("n").alias(f"n_orders_{side}")), ["reporting_date", f"product_{side}"])
+    return counted.join(F.broadcast(totals), "reporting_date").select(
+        "reporting_date", "product_a", "product_b", "n_orders", "n_orders_a", "n_orders_b",
+        (F.col("n_orders") * F.col("_all").cast("double") / (F.col("n_orders_a") * F.col("n_orders_b"))).alias("lift"))
+
+
 def fact_error(wh: Warehouse) -> DataFrame:
     """Rejected delivery rows with source system, error category, row number, messages and raw row."""
     from vaultline.plans.feeds import FEEDS
