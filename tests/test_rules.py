@@ -68,6 +68,8 @@ def test_measures_examples(spark):
          (s, "RS2_P", False, True, None, None, Decimal(3), Decimal("250000000.12345678"), Decimal("2.12345679")),
          (s, "RS3_P", False, True, Decimal(7), "3,00", None, None, Decimal(5)),
          (s, "O2_1", True, False, Decimal(7), "1.5", None, None, None),
+         (s, "O2_2", True, False, Decimal(3), "0,123456789012", None, None, None),
+         (s, "O1_3", True, False, Decimal(1000), "1234567890123456789.5", None, None, None),
          (s, "X_1", False, False, None, None, None, None, None)],
         "sdts timestamp_ntz, position_bk string, has_ws_data boolean, has_rs_data boolean, menge decimal(38,0), "
         "preis string, menge_rs decimal(38,0), preis_rs decimal(20,8), rabatt_rs decimal(20,8)")
@@ -89,4 +91,7 @@ def test_measures_examples(spark):
     assert (out["RS3_P"].amount, out["RS3_P"].price, out["RS3_P"].revenue) == (None, None, None)
     assert out["O2_1"].rate == Decimal("2.1234567891")
     assert out["O2_1"].discount == (Decimal("10.5") * Decimal("0.021234567891")).quantize(places, ROUND_HALF_UP)
+    assert (out["O2_2"].price, out["O2_2"].gross_profit) == (Decimal("0.123456789012"), Decimal("0.370370367036"))
+    assert out["O2_2"].discount == (Decimal("0.370370367036") * Decimal("0.021234567891")).quantize(places, ROUND_HALF_UP)
+    assert (out["O1_3"].gross_profit, out["O1_3"].revenue) == (1234567890123456789500, Decimal("1111111101111111110550"))
     assert (out["X_1"].discount, out["X_1"].revenue) == (0, None)
