@@ -42,10 +42,20 @@ def system_of_path(path: Column) -> Column:
     return F.regexp_extract(path, r"^(?:.*/)?ldts/([^/]+)/", 1)
 
 
-def load_time(path: str) -> dt.datetime | None:
-    """Load timestamp of one path, as :func:`delivery_ldts` gives it for a column."""
+def _parsed(path: str, pattern: str, *parts: int) -> dt.datetime | None:
     found = re.search(_STAMP, path)
     try:
-        return dt.datetime.strptime(found[2] + found[3], "%Y%m%d%H%M%S") if found else None
+        return dt.datetime.strptime("".join(found[p] for p in parts), pattern) if found else None
     except ValueError:
         return None
+
+
+def load_time(path: str) -> dt.datetime | None:
+    """Load timestamp of one path, as :func:`delivery_ldts` gives it for a column."""
+    return _parsed(path, "%Y%m%d%H%M%S", 2, 3)
+
+
+def business_day(path: str) -> dt.date | None:
+    """Business date of one path, as :func:`business_date` gives it for a column."""
+    day = _parsed(path, "%Y%m%d", 1)
+    return day.date() if day else None

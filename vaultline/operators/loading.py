@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.lineage import business_date, delivery_ldts
+from vaultline.functions.lineage import business_date, business_day, delivery_ldts, load_time
 from vaultline.functions.text import blank_to_null, strict_date, to_decimal
 
 
@@ -104,6 +104,16 @@ def line_rows(scanned: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def stamped(raw: DataFrame, files: list[str]) -> DataFrame:
+    """Rows of ``files`` with the times their paths name, ``ldts`` and ``edts_in``.
+
+    A path is read once, not once per row; the list of files is small and broadcast.
+    """
+    times = raw.sparkSession.createDataFrame([(f, load_time(f), business_day(f)) for f in files],
+                                             "file_name string, ldts timestamp_ntz, edts_in date")
+    return raw.join(F.broadcast(times), "file_name")
+
+
 def delivered_line(names) -> Column:
     """The landed row as its delivery line: fields re-escaped and joined by ';', NULL as '\\N'."""
     parts = [
@@ -127,6 +137,8 @@ def typed_load(raw: DataFrame, spec: FeedSpec) -> DataFrame:
       rows of equal ``ldts`` and duplicate key, NULL equal to NULL;
     * both read the typed values, so a key part that does not convert is missing.
 
+    Times come from columns ``ldts`` and ``edts_in`` if :func:`stamped` has added them.
+
     Copies of a landed row (equal ``file_name`` and ``row_number``) are equal
     in every column, so they share a duplicate group and sit next to each
     other in its ``(rsrc, row_number)`` order: one window over the group both
@@ -138,7 +150,9 @@ def typed_load(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     # raw-row text run after it, spread over the shuffle partitions.
     kinds = {f.name: f for f in spec.fields}
     dup_parts = {f"_d{i}": kinds[k].typed(blank_to_null(F.col(k))) for i, k in enumerate(spec.dup_key)}
-    keyed = raw.select("*", delivery_ldts(F.col("file_name")).alias("ldts"), *[c.alias(n) for n, c in dup_parts.items()])
+    if "ldts" not in raw.columns:
+        raw = raw.withColumns({"ldts": delivery_ldts(F.col("file_name")), "edts_in": business_date(F.col("file_name"))})
+    keyed = raw.select("*", *[c.alias(n) for n, c in dup_parts.items()])
     w = Window.partitionBy("ldts", *dup_parts).orderBy("file_name", "row_number")
     ranked = keyed.withColumns({
         "_rank": F.dense_rank().over(w),
@@ -162,7 +176,7 @@ def typed_load(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     checked = ranked.select(
         *typed_cols,
         "ldts",
-        business_date(F.col("file_name")).alias("edts_in"),
+        "edts_in",
         F.col("file_name").alias("rsrc"),
         "row_number",
         F.col("raw_data") if "raw_data" in raw.columns else delivered_line(spec.names).alias("raw_data"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.keys import business_key, end_of_time, hub_hash, key_text, link_hash, normalise_key
 from vaultline.functions.lineage import load_time
 from vaultline.operators import snapshots as snap
-from vaultline.operators.loading import accepted, quarantine, typed_load
+from vaultline.operators.loading import accepted, quarantine, stamped, typed_load
 from vaultline.operators.status import (
     effectivity_delta,
     effectivity_full,
@@ -151,7 +151,7 @@ class Warehouse:
             taken = [f for f in {**old, **new} if first is None or (times[f] is not None and times[f] >= first)]
             newest = max((times[f] for f in taken if times[f] is not None), default=None)
             start = time_text(first) if first else None
-            self.store.replace_from(table, typed_load(self.source.rows(spec, taken), spec), "ldts", start,
+            self.store.replace_from(table, typed_load(stamped(self.source.rows(spec, taken), taken), spec), "ldts", start,
                                     time_text(newest) if newest else None)
             mark = max((times[f] for f in old if times[f] is not None), default=None)
             files.extend((table, f, times[f], n) for f, n in new.items())
