@@ -82,11 +82,22 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, StructType] = {}
+        self._made_here = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "TableStore":
         """A new, empty store in the session's shared work folder."""
-        return cls(spark, f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}")
+        store = cls(spark, f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}")
+        store._made_here = True
+        return store
+
+    def discard(self) -> None:
+        """Remove all tables of a store that :meth:`fresh` made; others are never removed."""
+        if not self._made_here:
+            raise ValueError(f"{self.root} was not made by this run")
+        fs, p = _fs(self.spark, self.root)
+        fs.delete(p, True)
+        self._schemas.clear()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
