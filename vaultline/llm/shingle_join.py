@@ -20,13 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .components import components
-from .tables import hinted, kept, least_of
+from .tables import hinted, kept, least_of, passing
 from .words import Words, scrambled, word_blocks
 
 #: Most n-grams whose frequency all tasks know.  A larger number only saves comparisons.
 KNOWN_COMMON = 1_000_000
-#: Rounds in which sets are compared with a leader only.
-LEADER_ROUNDS = 2
 _STEPS = np.array([pow(0xD6E8FEB86659FD93, k + 1, 1 << 64) for k in range(64)], dtype=np.uint64)
 
 
@@ -185,36 +183,29 @@ def linked(lists: DataFrame, similar: Callable[[DataFrame], DataFrame], percent:
     """
     spark = lists.sparkSession
     block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))
-    tried, roots = spark.createDataFrame([], "a long, b long"), None
-    for turn in range(LEADER_ROUNDS + 1):
-        rows = lists.withColumn("block", block)
-        if roots is None:
-            rows = rows.withColumn("root", F.col("set"))
-        else:
-            rows = rows.join(roots, rows["set"] == roots["node"], "left").drop("node").withColumn("root", F.coalesce("root", "set"))
-        if turn < LEADER_ROUNDS:
-            # Aggregated before the shuffle and joined back, so that a long list isn't one task's work.
-            leaders = rows.groupBy("gram", "block").agg(F.min(F.struct(
-                F.xxhash64("set", F.lit(turn)), "set", "root", F.col("n").alias("m"), F.col("place").alias("at"))).alias("leader"))
-            candidates = rows.join(leaders, ["gram", "block"]).select(
-                "*", F.col("leader.m"), F.col("leader.at"), F.col("leader.set").alias("other"), F.col("leader.root").alias("its"))
-        else:
-            near = rows.select("gram", F.col("block").alias("its_block"), F.col("set").alias("other"), F.col("root").alias("its"),
-                               F.col("n").alias("m"), F.col("place").alias("at"))
-            # A similar set is in the same block or the next one.
-            candidates = rows.withColumn("its_block", F.explode(F.array(F.col("block"), F.col("block") + 1))).join(
-                near, ["gram", "its_block"])
-        candidates = candidates.where((F.col("root") != F.col("its")) & _possible(percent))
-        pairs = kept(_pairs(candidates).join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = kept(similar(pairs), "links")
+    rows = lists.withColumn("block", block).withColumn("root", F.col("set"))
+    with passing(spark) as held:
+        # The leader has the fewest rarer n-grams before the list's own: it is the most typical set of the list,
+        # so most others are similar to it.  Aggregated before the shuffle and joined back, so that a long list
+        # isn't one task's work.
+        leaders = rows.groupBy("gram", "block").agg(F.min(F.struct(F.col("place").alias("at"), "set", F.col("n").alias("m"))).alias("leader"))
+        candidates = rows.join(leaders, ["gram", "block"]).select("*", "leader.at", "leader.m", F.col("leader.set").alias("other"))
+        tried = held(_pairs(candidates.where((F.col("set") != F.col("other")) & _possible(percent))), "pairs")
+        links = held(similar(tried), "links")
+        roots = None if links.isEmpty() else components(links)
+
+        if roots is not None:
+            rows = rows.drop("root").join(roots, rows["set"] == roots["node"], "left").drop("node").withColumn("root", F.coalesce("root", "set"))
+        near = rows.select("gram", F.col("block").alias("its_block"), F.col("set").alias("other"), F.col("root").alias("its"),
+                           F.col("n").alias("m"), F.col("place").alias("at"))
+        # A similar set is in the same block or the next one.
+        candidates = rows.withColumn("its_block", F.explode(F.array(F.col("block"), F.col("block") + 1))).join(
+            near, ["gram", "its_block"]).where((F.col("root") != F.col("its")) & _possible(percent))
+        rest = held(_pairs(candidates).join(tried, ["a", "b"], "left_anti"), "pairs")
+        links = held(similar(rest), "links")
         if links.isEmpty():
-            if turn < LEADER_ROUNDS:
-                tried = tried.union(pairs)
-            continue
-        tried = tried.union(pairs)
-        known = links if roots is None else links.union(roots.select("node", "root"))
-        roots = kept(components(known), "roots")
-    return roots
+            return roots
+        return components(links if roots is None else links.union(roots.select("node", "root")))
 
 
 def joined(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:

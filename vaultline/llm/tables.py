@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vaultline.sources.store import TableStore
 
@@ -23,6 +26,26 @@ def kept(rows: DataFrame, label: str) -> DataFrame:
     return store.read("rows")
 
 
+@contextmanager
+def passing(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`kept` whose tables are removed at the end of the block.
+
+    Nothing that is read later may depend on them.
+    """
+    stores: list[TableStore] = []
+
+    def held(rows: DataFrame, label: str) -> DataFrame:
+        stores.append(TableStore.fresh(spark, label))
+        stores[-1].overwrite("rows", rows)
+        return stores[-1].read("rows")
+
+    try:
+        yield held
+    finally:
+        for store in stores:
+            store.discard()
+
+
 def hinted(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if it has at most ``most`` rows; otherwise leave the join to Spark."""
     return F.broadcast(stored) if stored.count() <= most else stored
