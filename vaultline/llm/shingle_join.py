@@ -17,11 +17,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .components import components
 from .tables import hinted, kept, least_of, passing
-from .words import Words, scrambled, word_blocks
+from .words import BLOCK_BYTES, Words, scrambled, word_blocks
 
 #: Most n-grams whose frequency all tasks know.  A larger number only saves comparisons.
 KNOWN_COMMON = 1_000_000
@@ -166,13 +167,38 @@ def _pairs(candidates: DataFrame) -> DataFrame:
     return candidates.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, members: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Pairs whose exact overlap is large enough."""
+def _grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of the distinct n-grams of all texts."""
+    found = [(text + at, value) for at, words in word_blocks(texts) for text, value in [shingles(words, size)]]
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def _similar(pairs: DataFrame, members: Callable[[DataFrame], DataFrame], size: int, percent: int) -> DataFrame:
+    """Pairs whose exact overlap is large enough.
+
+    Texts are sent, not their n-grams: they are smaller and compress well.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(sum(pc.binary_length(batch.column(c)).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("of_a", "of_b")))
+            at = 0
+            while at < len(ends):  # so many pairs at once as fit in a block of texts
+                before = ends[at - 1] if at else 0
+                to = max(at + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+                some, n = batch.slice(at, to - at), to - at
+                (left, of_a), (right, of_b) = (_grams(some.column(c), size) for c in ("of_a", "of_b"))
+                pair, value = np.concatenate([left, right]), np.concatenate([of_a, of_b])
+                order = np.lexsort((value, pair))
+                pair, value = pair[order], value[order]
+                both = np.bincount(pair[1:][(pair[1:] == pair[:-1]) & (value[1:] == value[:-1])], minlength=n)
+                alike = both * 100 >= (np.bincount(pair, minlength=n) - both) * percent
+                yield some.select(["a", "b"]).filter(pa.array(alike))
+                at = to
+
     members = members(kept(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted"))
-    left, right = (members.select(F.col("set").alias(c), F.col("grams").alias(f"of_{c}")) for c in "ab")
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(
-        both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b")
+    left, right = (members.select(F.col("set").alias(c), F.col("text").alias(f"of_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(rows, "a long, b long")
 
 
 def linked(lists: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
@@ -228,17 +254,15 @@ def joined(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, _, value, count, own in _sets(batch.column("text"), size):
-                held = pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own), pa.ListArray.from_arrays(held, pa.array(value.view(np.int64)))], ["set", "grams"])
+            for at, _, _, count, own in _sets(batch.column("text"), size):
+                yield pa.RecordBatch.from_arrays([pa.array(own), batch.column("text").slice(at, len(count))], ["set", "text"])
 
     def members(wanted: DataFrame) -> DataFrame:
         texts = hinted(kept(classes.join(wanted, "set", "left_semi").select("doc_id"), "texts"), 500_000)
         return documents.select("doc_id", "text").join(texts, "doc_id", "left_semi").mapInArrow(
-            contents, "set long, grams array<long>").dropDuplicates(["set"])
+            contents, "set long, text string").dropDuplicates(["set"])
 
-    roots = linked(lists, lambda pairs: _similar(pairs, members, percent), percent)
+    roots = linked(lists, lambda pairs: _similar(pairs, members, size, percent), percent)
     of_set = classes.select(F.col("set").alias("node"), "doc_id")
     if roots is not None:
         of_set = of_set.join(roots, "node", "left")
