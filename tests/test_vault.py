@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators.status import effectivity_delta, effectivity_full, record_tracking, status_full, status_partial
 from vaultline.operators.vault import KeySource, Role, hub, link, ma_satellite, satellite
+from vaultline.plans.warehouse import Warehouse
 
 D1, D2, D3 = (dt.datetime(2022, 3, d, 8) for d in (14, 21, 28))
 END = dt.datetime(8888, 12, 31, 23, 59, 59)
@@ -123,3 +124,21 @@ def test_effectivity_delta_sightings(spark):
     out = sorted((r.drv, r.oth or "", r.ldts, r.is_current) for r in effectivity_delta(s, "drv", "oth").collect())
     assert out == [("O", "A", D1, False), ("O", "A", D3, True), ("O", "B", D2, False),
                    ("P", "", D1, True), ("P", "X", D1, True), ("Q", "Y", D1, True)]
+
+
+def _shuffles_by_key(rows) -> int:
+    """Shuffles of a plan that send the business or hash key."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning(" in line and ("bk#" in line or "hk#" in line) for line in plan.splitlines())
+
+
+def test_status_and_versions_shuffle_each_row_once(spark):
+    rows = spark.createDataFrame([("A", D1, "f1", 1, "x"), ("A", D3, "f3", 1, "y"), ("B", D2, "f2", 1, "x")],
+                                 "id string, ldts timestamp_ntz, rsrc string, row_number long, a string")
+    staged = Warehouse.hub_stage(rows, ("id",), "hk", "bk")
+    status = status_full(staged, rows.select("ldts", "rsrc"), ["hk", "bk"])
+    versions = satellite(staged, ["hk", "bk"], "hd", ["a"])
+    assert _shuffles_by_key(status) == 1 and _shuffles_by_key(versions) == 1
+    assert sorted((r.bk, r.ldts, r.cdc) for r in status.collect()) == [
+        ("A", D1, "I"), ("A", D2, "D"), ("A", D3, "I"), ("B", D2, "I"), ("B", D3, "D")]
+    assert sorted((r.bk, r.ldts, r.a) for r in versions.collect()) == [("A", D1, "x"), ("A", D3, "y"), ("B", D2, "x")]
