@@ -51,3 +51,15 @@ def test_repeats_equal_comparing_all_lines(spark):
 
 def test_empty_table_gives_no_rows(spark):
     assert line_dedup.repeated(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_unrelated_long_lines_are_not_compared(spark, monkeypatch):
+    r = random.Random(3)
+    syllables = ["the", "ing", "er", "on ", "re", "an", "st ", "ti", "ou", "ha", "nd ", "wh", "ly ", "es", "ble", "sh"]
+    lines = ["".join(r.choices(syllables, k=300)) for _ in range(300)]
+    lines.append(lines[0].replace("wh", "wy", 2))
+    compared, similar = [], line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.repeated(docs).collect() if r.repeated] == [300]
+    assert sum(compared) < len(lines)
