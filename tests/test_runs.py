@@ -52,6 +52,14 @@ def test_deliveries_one_by_one(spark, small_dir, at_once):
     assert wh.store._number == entries  # nothing new, nothing written
 
 
+def test_tables_are_made_when_read(spark, small_dir, at_once):
+    wh = Warehouse.on_demand(spark, small_dir, SETTINGS)
+    assert wh.table("delivery_adherence_ref_sat").count()
+    made = {name for name in TABLES if wh.store.exists(name)}
+    assert made == {"delivery_adherence_ref_sat", "load_misc_kategorie_termintreue"}
+    _same(_contents(wh), at_once)
+
+
 def test_late_delivery_is_put_in_its_place(spark, small_dir, at_once):
     late = F.col("file_name").rlike("^ldts/webshop/.*_20220321_080000")
     store = HistoryStore.fresh(spark)
