@@ -57,6 +57,8 @@ def test_tables_are_made_when_read(spark, small_dir, at_once):
     assert wh.table("delivery_adherence_ref_sat").count()
     made = {name for name in TABLES if wh.store.exists(name)}
     assert made == {"delivery_adherence_ref_sat", "load_misc_kategorie_termintreue"}
+    assert wh.load_days().count() == at_once["load_days"][0]
+    assert not wh.store.exists("load_webshop_position")  # small feeds tell the days
     _same(_contents(wh), at_once)
 
 
@@ -117,3 +119,20 @@ def test_writes_count_only_once_committed(spark, tmp_path):
     store.append("u", rows)
     with pytest.raises(RuntimeError, match="another run"):
         other.append("u", rows)
+
+
+def test_days_with_only_rejected_rows_in_small_feeds_need_the_others(spark, small_dir):
+    """Made-up deliveries: on one day small feeds have nothing but lines with too few fields."""
+    def read(table):
+        rows = read_landed(spark, small_dir, table)
+        if table != "feed_lines":
+            return rows
+        broken = F.col("file_name").contains("_20220321_080000") & (F.col("line_no") > 1)
+        return rows.withColumn("line", F.when(broken, "broken").otherwise(F.col("line")))
+
+    def days(wh):
+        return sorted(r.load_date for r in wh.load_days().collect())
+
+    wh = Warehouse.on_demand(spark, small_dir, SETTINGS)
+    wh.source = LandedTables(spark, read=read)
+    assert dt.date(2022, 3, 21) in days(wh) and days(wh) == days(Warehouse.on_demand(spark, small_dir, SETTINGS))
