@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
+from vaultline.plans import marts as K
 from vaultline.plans.dates import date_dimension, fiscal_calendar, role_date_dimensions
 
 
@@ -95,3 +96,18 @@ def test_measures_examples(spark):
     assert out["O2_2"].discount == (Decimal("0.370370367036") * Decimal("0.021234567891")).quantize(places, ROUND_HALF_UP)
     assert (out["O1_3"].gross_profit, out["O1_3"].revenue) == (1234567890123456789500, Decimal("1111111101111111110550"))
     assert (out["X_1"].discount, out["X_1"].revenue) == (0, None)
+
+
+def test_point_in_time_table_is_shuffled_once_for_all_histories(spark):
+    pit = spark.createDataFrame([("k", 1, 3), ("l", 2, 9), (None, 1, 1)], "hk string, a int, b int")
+    first = spark.createDataFrame([("k", 1, "a1"), ("k", 2, "a2"), ("l", 2, "l2")], "hk string, a int, x string")
+    second = spark.createDataFrame([("k", 3, "b3"), ("l", 3, "no")], "hk string, b int, y string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = K._pointed_at(K._pointed_at(pit, first, "hk", "a"), second, "hk", "b")
+        assert sorted(map(tuple, joined.collect()), key=repr) == [("k", 1, 3, "a1", "b3"), ("l", 2, 9, "l2", None), (None, 1, 1, None, None)]
+        plan = joined.select("*")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 3  # one for each table
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
